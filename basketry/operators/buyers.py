@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.measures import ID
+from basketry.operators.staging import STAGE_PURCHASES_SQL
 
 
 def _survey_ids(survey: DataFrame) -> DataFrame:
@@ -56,3 +57,46 @@ def non_buyers(purchases: DataFrame, survey: DataFrame) -> DataFrame:
     buyer_ids = purchases.where(F.col(ID).isNotNull()).select(ID).distinct()
     per_id = survey.where(F.col(ID).isNotNull()).groupBy(ID).agg(F.count(F.lit(1)).alias("n_survey_rows"))
     return per_id.join(buyer_ids, ID, "left_anti")
+
+
+# Reference SQL (DuckDB dialect) for the buyer lists.
+
+_STAGED = f"WITH stage_purchases AS ({STAGE_PURCHASES_SQL})"
+
+TOP_BUYERS_SQL = f"""{_STAGED},
+per_buyer AS (
+  SELECT survey_responseid, count(*) AS purchases, sum(total_spend) AS total_spend
+  FROM stage_purchases WHERE survey_responseid IS NOT NULL GROUP BY 1
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+           ORDER BY purchases DESC, total_spend DESC NULLS LAST, survey_responseid ASC) AS rank
+  FROM per_buyer
+)
+SELECT CAST(rank AS INTEGER) AS rank, survey_responseid, purchases, total_spend,
+       survey_responseid IN (SELECT survey_responseid FROM survey_responses
+                             WHERE survey_responseid IS NOT NULL) AS in_survey
+FROM ranked WHERE rank <= 100
+"""
+
+UNSURVEYED_BUYERS_SQL = """
+SELECT survey_responseid,
+       count(*) AS purchases,
+       CAST(sum(purchase_price_per_unit * Quantity) AS DECIMAL(38, 2)) AS total_spend,
+       min(order_date) AS first_order_date,
+       max(order_date) AS last_order_date
+FROM purchase_lines
+WHERE survey_responseid IS NOT NULL
+  AND survey_responseid NOT IN (SELECT survey_responseid FROM survey_responses
+                                WHERE survey_responseid IS NOT NULL)
+GROUP BY 1
+"""
+
+NON_BUYERS_SQL = """
+SELECT survey_responseid, count(*) AS n_survey_rows
+FROM survey_responses
+WHERE survey_responseid IS NOT NULL
+  AND survey_responseid NOT IN (SELECT survey_responseid FROM purchase_lines
+                                WHERE survey_responseid IS NOT NULL)
+GROUP BY 1
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.measures import ID
+from basketry.operators.staging import STAGE_PURCHASES_SQL
 
 CODE = "asin_isbn_product_code"
 
@@ -166,3 +167,105 @@ def category_co_purchase(purchases: DataFrame) -> DataFrame:
 
     partial = pairs.mapInPandas(_co_occurrence_partition, schema)
     return partial.groupBy("category_a", "category_b").agg(F.sum("users").alias("users"))
+
+
+# Reference SQL (DuckDB dialect) for the product reports; the tests compare
+# the DataFrame plans with it over the same tables.
+
+_STAGED = f"WITH stage_purchases AS ({STAGE_PURCHASES_SQL})"
+
+PRODUCT_CATALOG_SQL = """
+WITH coded AS (SELECT * FROM purchase_lines WHERE asin_isbn_product_code IS NOT NULL),
+titles AS (
+  SELECT asin_isbn_product_code, Title, row_number() OVER (
+           PARTITION BY asin_isbn_product_code ORDER BY count(*) DESC, Title ASC) AS rn
+  FROM coded WHERE Title IS NOT NULL GROUP BY 1, 2
+),
+categories AS (
+  SELECT asin_isbn_product_code, Category, row_number() OVER (
+           PARTITION BY asin_isbn_product_code ORDER BY count(*) DESC, Category ASC) AS rn
+  FROM coded WHERE Category IS NOT NULL GROUP BY 1, 2
+),
+per_code AS (
+  SELECT asin_isbn_product_code,
+         count(DISTINCT Title) AS title_variants,
+         min(order_date) AS first_order_date,
+         max(order_date) AS last_order_date,
+         count(DISTINCT survey_responseid) AS users,
+         count(*) AS purchases
+  FROM coded GROUP BY 1
+)
+SELECT p.asin_isbn_product_code, t.Title AS title, c.Category AS category, p.title_variants,
+       p.first_order_date, p.last_order_date, p.users, p.purchases
+FROM per_code AS p
+LEFT JOIN titles AS t ON t.asin_isbn_product_code = p.asin_isbn_product_code AND t.rn = 1
+LEFT JOIN categories AS c ON c.asin_isbn_product_code = p.asin_isbn_product_code AND c.rn = 1
+"""
+
+PRODUCT_PRICE_RANGE_SQL = f"""{_STAGED}
+SELECT asin_isbn_product_code, order_year,
+       min(purchase_price_per_unit) AS min_price,
+       max(purchase_price_per_unit) AS max_price,
+       count(DISTINCT purchase_price_per_unit) AS distinct_prices,
+       count(*) AS purchases
+FROM stage_purchases
+WHERE asin_isbn_product_code IS NOT NULL
+GROUP BY 1, 2
+"""
+
+REPEAT_PRODUCTS_SQL = f"""{_STAGED}
+SELECT survey_responseid, asin_isbn_product_code,
+       count(DISTINCT order_date) AS order_dates,
+       count(*) AS purchases,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       min(order_date) AS first_order_date,
+       max(order_date) AS last_order_date
+FROM stage_purchases
+WHERE survey_responseid IS NOT NULL AND asin_isbn_product_code IS NOT NULL AND order_date IS NOT NULL
+GROUP BY 1, 2
+HAVING count(DISTINCT order_date) >= 2
+"""
+
+TOP_PRODUCTS_BY_YEAR_SQL = f"""{_STAGED},
+per_code AS (
+  SELECT order_year, asin_isbn_product_code,
+         count(DISTINCT survey_responseid) AS users, count(*) AS purchases
+  FROM stage_purchases
+  WHERE order_year IS NOT NULL AND asin_isbn_product_code IS NOT NULL
+  GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_year
+             ORDER BY users DESC, purchases DESC, asin_isbn_product_code ASC) AS rank
+  FROM per_code
+)
+SELECT order_year, CAST(rank AS INTEGER) AS rank, asin_isbn_product_code, users, purchases
+FROM ranked WHERE rank <= 10
+"""
+
+CATEGORY_YEAR_GROWTH_SQL = f"""{_STAGED},
+per_year AS (
+  SELECT category, order_year, sum(total_spend) AS total_spend
+  FROM stage_purchases
+  WHERE category IS NOT NULL AND order_year IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT cur.category, cur.order_year, cur.total_spend, prev.total_spend AS prev_spend,
+       CASE WHEN prev.total_spend <> 0
+            THEN CAST(cur.total_spend - prev.total_spend AS DOUBLE) / CAST(prev.total_spend AS DOUBLE)
+       END AS spend_growth
+FROM per_year AS cur
+LEFT JOIN per_year AS prev
+  ON prev.category = cur.category AND prev.order_year = cur.order_year - 1
+"""
+
+CATEGORY_CO_PURCHASE_SQL = f"""{_STAGED},
+bought AS (
+  SELECT DISTINCT survey_responseid, category FROM stage_purchases
+  WHERE survey_responseid IS NOT NULL AND category IS NOT NULL
+)
+SELECT a.category AS category_a, b.category AS category_b, count(*) AS users
+FROM bought AS a
+JOIN bought AS b ON a.survey_responseid = b.survey_responseid AND a.category < b.category
+GROUP BY 1, 2
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from basketry.functions.columns import normalized_label
 from basketry.functions.measures import ID
+from basketry.operators.staging import STAGE_PURCHASES_SQL, STAGED_PURCHASE_COLUMNS
 from basketry.sources.schemas import PURCHASE_COLUMNS
 
 
@@ -215,3 +216,85 @@ def race_option_counts(survey: DataFrame, column: str = "q_demos_race") -> DataF
         F.count_distinct(ID).alias("respondents"),
         F.count_distinct(F.when(F.col("multi"), F.col(ID))).alias("multi_respondents"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the checks and profiles.
+
+_STAGED = f"WITH stage_purchases AS ({STAGE_PURCHASES_SQL})"
+
+PURCHASES_MISSING_RESPONDENT_SQL = f"""{_STAGED}
+SELECT * FROM stage_purchases WHERE survey_responseid IS NULL
+"""
+
+SURVEY_DUPLICATE_KEYS_SQL = """
+SELECT survey_responseid, count(*) AS n_rows
+FROM survey_responses WHERE survey_responseid IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+SURVEY_MISSING_KEYS_SQL = "SELECT * FROM survey_responses WHERE survey_responseid IS NULL"
+
+DATA_TESTS_RUN_SQL = f"""{_STAGED},
+tests AS (
+  SELECT 'not_null' AS test, 'stage_purchases' AS model, 'survey_responseid' AS column_name,
+         count(*) FILTER (WHERE survey_responseid IS NULL) AS failures
+  FROM stage_purchases
+  UNION ALL
+  SELECT 'unique', 'stage_survey', 'survey_responseid', count(*)
+  FROM (SELECT survey_responseid FROM survey_responses WHERE survey_responseid IS NOT NULL
+        GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL
+  SELECT 'not_null', 'stage_survey', 'survey_responseid',
+         count(*) FILTER (WHERE survey_responseid IS NULL)
+  FROM survey_responses
+)
+SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM tests
+"""
+
+PURCHASES_PROFILE_SQL = f"""{_STAGED}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS row_count, count(*) - count({c}) AS null_count, "
+    f"count(DISTINCT {c}) AS distinct_values FROM stage_purchases"
+    for c in STAGED_PURCHASE_COLUMNS
+)
+
+DUPLICATE_PURCHASE_ROWS_SQL = """
+SELECT order_date, purchase_price_per_unit, Quantity, shipping_address_state, Title,
+       asin_isbn_product_code, Category, survey_responseid, ingested_at, count(*) AS n_copies
+FROM purchase_lines
+GROUP BY ALL
+HAVING count(*) >= 2
+"""
+
+CATEGORY_VARIANTS_SQL = r"""
+WITH labels AS (
+  SELECT Category AS label, count(*) AS n FROM purchase_lines
+  WHERE Category IS NOT NULL GROUP BY 1
+)
+SELECT replace(lower(regexp_replace(label, '^\s+|\s+$', '', 'g')), ' ', '_') AS normalized_label,
+       list_sort(list(label)) AS spellings,
+       CAST(sum(n) AS BIGINT) AS rows
+FROM labels
+GROUP BY 1
+HAVING count(*) >= 2
+"""
+
+RACE_OPTION_COUNTS_SQL = r"""
+WITH answers AS (
+  SELECT survey_responseid,
+         list_distinct(list_filter(
+           list_transform(string_split(q_demos_race, ','),
+                          lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+           lambda x: x <> '')) AS opts
+  FROM survey_responses
+  WHERE survey_responseid IS NOT NULL AND q_demos_race IS NOT NULL
+),
+chosen AS (
+  SELECT survey_responseid, len(opts) >= 2 AS multi, unnest(opts) AS race_option FROM answers
+)
+SELECT race_option,
+       count(DISTINCT survey_responseid) AS respondents,
+       count(DISTINCT CASE WHEN multi THEN survey_responseid END) AS multi_respondents
+FROM chosen
+GROUP BY 1
+"""

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import ensure_dimensions
 from basketry.functions.measures import ID
+from basketry.operators.staging import RESPONDENT_PURCHASES_SQL, STAGE_PURCHASES_SQL
+from basketry.operators.summaries import RESPONDENT_SUMMARY_SQL
 
 ROWS = "__n"
 SPEND = "__spend"
@@ -303,3 +305,141 @@ def branch_reconciliation(survey: DataFrame, purchases: DataFrame) -> DataFrame:
         "spend_all",
         "spend_joined",
     )
+
+
+# Reference SQL (DuckDB dialect): the segment reports as plain GROUP BY and
+# UNION ALL over the materialised survey-purchase join, one branch per
+# dimension; the tests compare the reduced-then-joined plans against it.
+
+_JOINED = f"WITH respondent_purchases AS ({RESPONDENT_PURCHASES_SQL})"
+
+# Band expression of each dimension in SQL, in reporting order.
+_SQL_BANDS = (
+    ("age", "q_demos_age"),
+    ("hispanic", "CASE WHEN q_demos_hispanic = true THEN 'yes' ELSE 'no' END"),
+    ("race", "q_demos_race"),
+    ("education", "q_demos_education"),
+    ("income", "q_demos_income"),
+    ("gender", "q_demos_gender"),
+    ("state", "q_demos_state"),
+)
+
+_MEASURES_SQL = (
+    "count(DISTINCT survey_responseid) AS users, count(*) AS purchases, "
+    "sum(total_spend) AS total_spend"
+)
+
+
+def _branches(select_keys: str, group_keys: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT {select_keys.format(band=band, metric=metric)}, {_MEASURES_SQL} "
+        f"FROM respondent_purchases GROUP BY {group_keys}"
+        for metric, band in _SQL_BANDS
+    )
+
+
+SEGMENT_TOTALS_SQL = f"""{_JOINED}
+{_branches("{band} AS demo_band, '{metric}' AS metric", "1, 2")}
+"""
+
+SEGMENT_CATEGORIES_SQL = f"""{_JOINED}
+{_branches("{band} AS demo_band, category, '{metric}' AS metric", "1, 2, 3")}
+"""
+
+_REPORT_CTES = f"""analysis AS ({_branches("{band} AS demo_band, category, '{metric}' AS metric", "1, 2, 3")}),
+base AS ({_branches("{band} AS demo_band, '{metric}' AS metric", "1, 2")}),
+report AS (
+  SELECT analysis.*,
+         base.users AS base_users,
+         base.purchases AS base_purchases,
+         base.total_spend AS base_total_spend
+  FROM analysis
+  LEFT JOIN base ON base.demo_band = analysis.demo_band AND base.metric = analysis.metric
+)"""
+
+CATEGORY_BY_SEGMENT_SQL = f"""{_JOINED},
+{_REPORT_CTES}
+SELECT * FROM report
+"""
+
+SEGMENT_CATEGORY_SHARE_SQL = f"""
+WITH report AS ({CATEGORY_BY_SEGMENT_SQL})
+SELECT demo_band, category, metric, purchases, base_purchases,
+       CASE WHEN base_purchases <> 0 THEN CAST(purchases AS DOUBLE) / base_purchases END AS purchase_share,
+       CASE WHEN base_total_spend <> 0 THEN CAST(total_spend AS DOUBLE) / CAST(base_total_spend AS DOUBLE) END AS spend_share
+FROM report
+"""
+
+SEGMENT_CATEGORY_INDEX_SQL = f"""{_JOINED},
+{_REPORT_CTES},
+overall AS (
+  SELECT category,
+         CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM respondent_purchases) AS overall_share
+  FROM respondent_purchases GROUP BY category
+)
+SELECT r.demo_band, r.category, r.metric,
+       CAST(r.purchases AS DOUBLE) / r.base_purchases AS purchase_share,
+       o.overall_share,
+       (CAST(r.purchases AS DOUBLE) / r.base_purchases) / o.overall_share AS purchase_index
+FROM report AS r
+LEFT JOIN overall AS o ON r.category IS NOT DISTINCT FROM o.category
+"""
+
+SEGMENT_DAILY_ACTIVITY_SQL = f"""{_JOINED}
+{_branches("'{metric}' AS metric, {band} AS demo_band, order_date", "1, 2, 3")}
+"""
+
+SEGMENT_TOTALS_BY_YEAR_SQL = f"""{_JOINED}
+{_branches("'{metric}' AS metric, {band} AS demo_band, order_year", "1, 2, 3")}
+"""
+
+SEGMENT_PRIME_DAY_SQL = f"""{_JOINED}
+{_branches("'{metric}' AS metric, {band} AS demo_band, amazon_prime_day", "1, 2, 3")}
+"""
+
+SEGMENT_CROSSTAB_SQL = f"""{_JOINED}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{ma}' AS metric_a, {ba} AS band_a, '{mb}' AS metric_b, {bb} AS band_b, {_MEASURES_SQL} "
+    f"FROM respondent_purchases GROUP BY 1, 2, 3, 4"
+    for ma, ba in sorted(_SQL_BANDS)
+    for mb, bb in sorted(_SQL_BANDS)
+    if ma < mb
+)
+
+TOP_CATEGORIES_BY_SEGMENT_SQL = f"""
+WITH detail AS ({SEGMENT_CATEGORIES_SQL}),
+ranked AS (
+  SELECT metric, demo_band, category, purchases, total_spend,
+         row_number() OVER (PARTITION BY metric, demo_band ORDER BY purchases DESC, category ASC) AS rank
+  FROM detail WHERE category IS NOT NULL
+)
+SELECT metric, demo_band, CAST(rank AS INTEGER) AS rank, category, purchases, total_spend
+FROM ranked WHERE rank <= 5
+"""
+
+RESPONDENT_DEMOGRAPHIC_SUMMARY_SQL = f"""
+WITH summary AS ({RESPONDENT_SUMMARY_SQL})
+SELECT s.survey_responseid, s.q_demos_age, s.q_demos_hispanic, s.q_demos_race,
+       s.q_demos_education, s.q_demos_income, s.q_demos_gender, s.q_demos_state,
+       m.purchases, m.total_spend, m.first_order_date, m.last_order_date
+FROM survey_responses AS s
+LEFT JOIN summary AS m ON m.survey_responseid = s.survey_responseid
+"""
+
+BRANCH_RECONCILIATION_SQL = f"""{_JOINED},
+stage_purchases AS ({STAGE_PURCHASES_SQL}),
+all_rows AS (
+  SELECT order_year, count(*) AS purchases_all, sum(total_spend) AS spend_all
+  FROM stage_purchases GROUP BY order_year
+),
+joined_rows AS (
+  SELECT order_year, count(*) AS purchases_joined, sum(total_spend) AS spend_joined
+  FROM respondent_purchases
+  WHERE survey_responseid IN (SELECT survey_responseid FROM stage_purchases)
+  GROUP BY order_year
+)
+SELECT a.order_year, a.purchases_all, coalesce(j.purchases_joined, 0) AS purchases_joined,
+       a.spend_all, j.spend_joined
+FROM all_rows AS a
+LEFT JOIN joined_rows AS j ON a.order_year IS NOT DISTINCT FROM j.order_year
+"""

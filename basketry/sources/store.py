@@ -1,0 +1,133 @@
+"""Stored tables that are replaced all at once.
+
+Plain Parquet has no transactions: ``mode("overwrite")`` deletes the old
+files before the new ones exist, so a stop half way leaves a broken or mixed
+table. A :class:`TableSet` instead writes every run into fresh folders and
+then appends one small commit record naming them. Readers follow the newest
+record, so they see either the previous run's tables or the new run's,
+never a mix, and a run that stops before its record simply never becomes
+visible. Nothing is deleted; superseded folders can be expired by a
+separate housekeeping job.
+
+Each record may carry a ``batch_id``. Incremental and streaming jobs use it
+to skip a batch that was already committed before a restart, which makes
+re-running a batch a no-op.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from basketry.session import shared_dir
+
+_RECORD = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("run", T.StringType()),
+        T.StructField("tables", T.StringType()),
+    ]
+)
+
+
+def default_store_root(spark: SparkSession, name: str) -> str:
+    """Where a job keeps its tables when the caller names no folder.
+
+    The shared folder named by ``spark.checkpoint.dir``, else the session's
+    warehouse folder (where Spark itself stores managed tables).
+    """
+    try:
+        base = shared_dir(spark)
+    except RuntimeError:
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{base}/basketry/{name}"
+
+
+@dataclass(frozen=True)
+class Commit:
+    version: int
+    batch_id: int | None
+    tables: dict
+
+
+class TableSet:
+    """A group of Parquet tables under ``root`` replaced together."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def _commits(self) -> str:
+        return f"{self.root}/commits"
+
+    def latest(self) -> Commit | None:
+        """The newest commit record, or None before the first commit."""
+        try:
+            records = (
+                self.spark.read.schema(_RECORD)
+                .option("recursiveFileLookup", "true")
+                .json(self._commits)
+                .orderBy("version", ascending=False)
+                .limit(1)
+                .collect()
+            )
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        if not records:
+            return None
+        r = records[0]
+        return Commit(r["version"], r["batch_id"], json.loads(r["tables"]))
+
+    def read(self, name: str) -> DataFrame:
+        """The committed contents of one table."""
+        commit = self.latest()
+        if commit is None or name not in commit.tables:
+            raise KeyError(f"{self.root}: no committed table {name!r}")
+        paths = commit.tables[name]
+        paths = paths if isinstance(paths, list) else [paths]
+        return self.spark.read.parquet(*paths)
+
+    def has(self, name: str) -> bool:
+        commit = self.latest()
+        return commit is not None and name in commit.tables
+
+    def commit(
+        self,
+        replace: dict[str, DataFrame] | None = None,
+        append: dict[str, DataFrame] | None = None,
+        batch_id: int | None = None,
+    ) -> Commit:
+        """Write new table contents, then publish them with one record.
+
+        ``replace`` tables get new contents; ``append`` tables keep their
+        committed files and add a new folder. Tables not named keep their
+        committed contents.
+        """
+        previous = self.latest()
+        version = (previous.version + 1) if previous else 1
+        run = uuid.uuid4().hex[:12]
+        tables = dict(previous.tables) if previous else {}
+        for name, df in (replace or {}).items():
+            path = f"{self.root}/data/{name}/{version:08d}-{run}"
+            df.write.parquet(path)
+            tables[name] = path
+        for name, df in (append or {}).items():
+            path = f"{self.root}/data/{name}/{version:08d}-{run}"
+            df.write.parquet(path)
+            before = tables.get(name, [])
+            tables[name] = (before if isinstance(before, list) else [before]) + [path]
+        record = [(version, batch_id, run, json.dumps(tables))]
+        (
+            self.spark.createDataFrame(record, _RECORD)
+            .coalesce(1)
+            .write.json(f"{self._commits}/{version:08d}-{run}")
+        )
+        return Commit(version, batch_id, tables)
