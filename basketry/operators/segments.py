@@ -79,8 +79,22 @@ def segment_measures_by(
     ``keys`` are purchase columns (such as ``category`` or ``order_date``);
     survey rows without purchases fall into the NULL key.
     """
+    return segment_measures_from_reduced(survey, reduce_purchases(purchases, keys), keys, dimensions)
+
+
+def segment_measures_from_reduced(
+    survey: DataFrame,
+    reduced: DataFrame,
+    keys: Sequence[str] = (),
+    dimensions: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """As :func:`segment_measures_by`, from purchases already reduced per buyer.
+
+    ``reduced`` holds one row per (non-NULL buyer ID, keys) with the row
+    count in ``ROWS`` and summed spend in ``SPEND``; incremental jobs keep
+    it between batches.
+    """
     dims = ensure_dimensions(dimensions)
-    reduced = reduce_purchases(purchases, keys)
     joined = attach_reduced(survey, reduced)
     long = unpivot_bands(joined, dims, [ID, *keys, ROWS, SPEND])
     return long.groupBy("metric", "demo_band", *keys).agg(*_segment_measures())

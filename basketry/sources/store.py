@@ -99,6 +99,10 @@ class TableSet:
         commit = self.latest()
         return commit is not None and name in commit.tables
 
+    def begin(self) -> "PendingCommit":
+        """Start a new version; tables written through it stay invisible until published."""
+        return PendingCommit(self)
+
     def commit(
         self,
         replace: dict[str, DataFrame] | None = None,
@@ -111,23 +115,47 @@ class TableSet:
         committed files and add a new folder. Tables not named keep their
         committed contents.
         """
-        previous = self.latest()
-        version = (previous.version + 1) if previous else 1
-        run = uuid.uuid4().hex[:12]
-        tables = dict(previous.tables) if previous else {}
+        pending = self.begin()
         for name, df in (replace or {}).items():
-            path = f"{self.root}/data/{name}/{version:08d}-{run}"
-            df.write.parquet(path)
-            tables[name] = path
+            pending.replace(name, df)
         for name, df in (append or {}).items():
-            path = f"{self.root}/data/{name}/{version:08d}-{run}"
-            df.write.parquet(path)
-            before = tables.get(name, [])
-            tables[name] = (before if isinstance(before, list) else [before]) + [path]
-        record = [(version, batch_id, run, json.dumps(tables))]
+            pending.append(name, df)
+        return pending.publish(batch_id)
+
+
+class PendingCommit:
+    """Tables written for one new version of a :class:`TableSet`."""
+
+    def __init__(self, table_set: TableSet):
+        self.table_set = table_set
+        self.previous = table_set.latest()
+        self.version = (self.previous.version + 1) if self.previous else 1
+        self.run = uuid.uuid4().hex[:12]
+        self.tables = dict(self.previous.tables) if self.previous else {}
+
+    def _path(self, name: str) -> str:
+        return f"{self.table_set.root}/data/{name}/{self.version:08d}-{self.run}"
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the new contents of ``name``; returns the written rows."""
+        path = self._path(name)
+        df.write.parquet(path)
+        self.tables[name] = path
+        return self.table_set.spark.read.parquet(path)
+
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add ``df``'s rows to ``name``, keeping its committed rows."""
+        path = self._path(name)
+        df.write.parquet(path)
+        before = self.tables.get(name, [])
+        self.tables[name] = (before if isinstance(before, list) else [before]) + [path]
+
+    def publish(self, batch_id: int | None = None) -> Commit:
+        """Make every table written so far visible at once."""
+        record = [(self.version, batch_id, self.run, json.dumps(self.tables))]
         (
-            self.spark.createDataFrame(record, _RECORD)
+            self.table_set.spark.createDataFrame(record, _RECORD)
             .coalesce(1)
-            .write.json(f"{self._commits}/{version:08d}-{run}")
+            .write.json(f"{self.table_set._commits}/{self.version:08d}-{self.run}")
         )
-        return Commit(version, batch_id, tables)
+        return Commit(self.version, batch_id, self.tables)
