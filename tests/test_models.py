@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyspark.sql.functions as F
+import pytest
 
 from basketry.modeling import clusters, forecast, predictors, recommend
 from basketry.operators import summaries
@@ -52,9 +54,10 @@ def test_category_fill_beats_twice_majority(spark, sf001):
     assert 0.0 <= scores[0] <= scores[1] <= 1.0
 
 
-def test_recommendations_are_unbought_and_ranked(spark, sf001):
+@pytest.mark.parametrize("recommender", [recommend.recommend_by_affinity, recommend.recommend_products])
+def test_recommendations_are_unbought_and_ranked(spark, sf001, recommender):
     purchases = reports.staged_purchases(spark, sf001)
-    recs = recommend.recommend_products(purchases)
+    recs = recommender(purchases)
     pairs = recommend.training_pairs(purchases)
     assert recs.join(pairs, ["survey_responseid", "asin_isbn_product_code"], "left_semi").count() == 0
     per_buyer = recs.groupBy("survey_responseid").agg(
@@ -76,3 +79,35 @@ def test_forecast_covers_next_quarter(spark, sf001):
 
 def test_evaluation_jobs_return_one_row(spark, sf001):
     assert learning.category_fill_evaluation_job(spark, sf001).count() == 1
+
+
+def test_affinity_recommendations_equal_brute_force(spark, sf001):
+    """Candidate lists lose nothing: the top ten equal scoring every product for every buyer."""
+    purchases = reports.staged_purchases(spark, sf001)
+    recs = recommend.recommend_by_affinity(purchases).toPandas()
+    pairs = recommend.training_pairs(purchases).toPandas()
+    cats = recommend.product_categories(purchases).toPandas().set_index("asin_isbn_product_code")["cat"]
+    pop = pairs.groupby("asin_isbn_product_code").size()
+    item_cat = pd.Series(cats.reindex(pop.index).fillna("").to_numpy(), index=pop.index)
+    pairs["cat"] = item_cat.reindex(pairs["asin_isbn_product_code"]).to_numpy()
+    pairs["rows"] = pairs["rows"].astype("int64")
+    lines = pairs.groupby(["survey_responseid", "cat"])["rows"].sum()
+    all_lines = lines.groupby(level=0).sum()
+    codes = np.array(sorted(pop.index))
+    pop_arr = pop.reindex(codes).to_numpy().astype(float)
+    cat_arr = item_cat.reindex(codes).to_numpy()
+    bought = pairs.groupby("survey_responseid")["asin_isbn_product_code"].apply(set)
+    for buyer, got in recs.groupby("survey_responseid"):
+        s = lines.loc[buyer]
+        score = pop_arr.astype(np.int64) * (5 * np.array([s.get(c, 0) for c in cat_arr]) + all_lines[buyer])
+        mask = ~np.isin(codes, list(bought[buyer]))
+        order = np.lexsort((codes[mask], -score[mask]))[:10]
+        expected = list(codes[mask][order])
+        assert list(got.sort_values("rank")["asin_isbn_product_code"]) == expected, buyer
+
+
+def test_recommendations_beat_popularity(spark, sf001):
+    purchases = reports.staged_purchases(spark, sf001)
+    model = recommend.hit_rate(recommend.recommend_by_affinity(purchases), purchases)
+    popular = recommend.hit_rate(recommend.popularity_baseline(purchases), purchases)
+    assert model > popular
