@@ -63,8 +63,8 @@ def run_purchases_ingest(spark: SparkSession, data_dir: str, store_root: str | N
     raw = read_purchase_lines(spark, InputPaths(data_dir).purchases)
     staged = staging.stage_purchases(raw)
     store = TableSet(spark, store_root or default_store_root(spark, "purchases_ingest"))
-    store.commit(replace={"stage_purchases": staged})
-    return store.read("stage_purchases")
+    commit = store.commit(replace={"stage_purchases": staged})
+    return store.read("stage_purchases", commit)
 
 
 def run_survey_ingest(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -75,8 +75,8 @@ def run_survey_ingest(spark: SparkSession, data_dir: str, store_root: str | None
     raw = read_survey(spark, InputPaths(data_dir).survey)
     staged = staging.stage_survey(checked_survey(raw))
     store = TableSet(spark, store_root or default_store_root(spark, "survey_ingest"))
-    store.commit(replace={"stage_survey": staged})
-    return store.read("stage_survey")
+    commit = store.commit(replace={"stage_survey": staged})
+    return store.read("stage_survey", commit)
 
 
 def run_purchase_summaries_build(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -87,7 +87,7 @@ def run_purchase_summaries_build(spark: SparkSession, data_dir: str, store_root:
     raw = read_purchase_lines(spark, InputPaths(data_dir).purchases)
     purchases = staging.stage_purchases(raw)
     store = TableSet(spark, store_root or default_store_root(spark, "purchase_summaries"))
-    store.commit(
+    commit = store.commit(
         replace={
             "daily_activity": summaries.daily_activity(purchases),
             "category_by_year": summaries.category_by_year(purchases),
@@ -97,8 +97,8 @@ def run_purchase_summaries_build(spark: SparkSession, data_dir: str, store_root:
     summary.createOrReplaceTempView("respondent_summary")
     return _row_counts(
         [
-            ("daily_activity", "table", store.read("daily_activity")),
-            ("category_by_year", "table", store.read("category_by_year")),
+            ("daily_activity", "table", store.read("daily_activity", commit)),
+            ("category_by_year", "table", store.read("category_by_year", commit)),
             ("respondent_summary", "view", summary),
         ]
     )
@@ -119,13 +119,13 @@ def run_segment_report_build(spark: SparkSession, data_dir: str, store_root: str
         segments.segment_categories(survey, purchases), segments.segment_totals(survey, purchases)
     )
     store = TableSet(spark, store_root or default_store_root(spark, "segment_report"))
-    store.commit(
+    commit = store.commit(
         replace={
             "respondent_purchases": staging.respondent_purchases(survey, purchases),
             "category_by_segment": report,
         }
     )
-    return store.read("category_by_segment")
+    return store.read("category_by_segment", commit)
 
 
 def run_full_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
@@ -133,9 +133,10 @@ def run_full_refresh(spark: SparkSession, data_dir: str, store_root: str | None
 
     1. Check both inputs' required columns; a missing one stops the run
        before anything is written.
-    2. Run the three column tests; failures are logged, not fatal.
-    3. Store respondent_purchases, daily_activity, category_by_year and
-       category_by_segment, published together by one commit.
+    2. Store respondent_purchases, daily_activity, category_by_year and
+       category_by_segment, with the three column tests' results
+       (``data_tests``), published together by one commit.
+    3. Log each test's failures; failing tests are reported, not fatal.
     4. Expose stage_purchases, stage_survey, respondent_summary,
        segment_totals and segment_categories as session views.
 
@@ -146,22 +147,22 @@ def run_full_refresh(spark: SparkSession, data_dir: str, store_root: str | None
     survey = staging.stage_survey(raw_survey)
     dims_survey = checked_survey(survey)
 
-    for test in quality.data_tests(purchases, survey).collect():
-        level = logging.INFO if test["status"] == "pass" else logging.WARNING
-        log.log(level, "data test %s on %s.%s: %s failures", test["test"], test["model"],
-                test["column_name"], test["failures"])
-
     totals = segments.segment_totals(dims_survey, purchases)
     detail = segments.segment_categories(dims_survey, purchases)
     store = TableSet(spark, store_root or default_store_root(spark, "full_refresh"))
-    store.commit(
+    commit = store.commit(
         replace={
             "respondent_purchases": staging.respondent_purchases(dims_survey, purchases),
             "daily_activity": summaries.daily_activity(purchases),
             "category_by_year": summaries.category_by_year(purchases),
             "category_by_segment": segments.category_by_segment(detail, totals),
+            "data_tests": quality.data_tests(purchases, survey),
         }
     )
+    for test in store.read("data_tests", commit).collect():
+        level = logging.INFO if test["status"] == "pass" else logging.WARNING
+        log.log(level, "data test %s on %s.%s: %s failures", test["test"], test["model"],
+                test["column_name"], test["failures"])
     views = {
         "stage_purchases": purchases,
         "stage_survey": survey,
@@ -178,7 +179,7 @@ def run_full_refresh(spark: SparkSession, data_dir: str, store_root: str | None
         "category_by_segment",
     ]
     models = [
-        (name, "table", store.read(name)) if name in tables else (name, "view", views[name])
+        (name, "table", store.read(name, commit)) if name in tables else (name, "view", views[name])
         for name in order
     ]
     return _row_counts(models)

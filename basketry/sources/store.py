@@ -86,9 +86,9 @@ class TableSet:
         r = records[0]
         return Commit(r["version"], r["batch_id"], json.loads(r["tables"]))
 
-    def read(self, name: str) -> DataFrame:
-        """The committed contents of one table."""
-        commit = self.latest()
+    def read(self, name: str, commit: Commit | None = None) -> DataFrame:
+        """The contents of one table as of ``commit`` (default: the newest)."""
+        commit = commit or self.latest()
         if commit is None or name not in commit.tables:
             raise KeyError(f"{self.root}: no committed table {name!r}")
         paths = commit.tables[name]
@@ -99,9 +99,13 @@ class TableSet:
         commit = self.latest()
         return commit is not None and name in commit.tables
 
-    def begin(self) -> "PendingCommit":
-        """Start a new version; tables written through it stay invisible until published."""
-        return PendingCommit(self)
+    def begin(self, previous: Commit | None = None) -> "PendingCommit":
+        """Start a new version; tables written through it stay invisible until published.
+
+        ``previous`` is the commit the new version builds on, when the caller
+        has just read it; otherwise the newest commit is looked up.
+        """
+        return PendingCommit(self, previous)
 
     def commit(
         self,
@@ -126,9 +130,9 @@ class TableSet:
 class PendingCommit:
     """Tables written for one new version of a :class:`TableSet`."""
 
-    def __init__(self, table_set: TableSet):
+    def __init__(self, table_set: TableSet, previous: Commit | None = None):
         self.table_set = table_set
-        self.previous = table_set.latest()
+        self.previous = previous or table_set.latest()
         self.version = (self.previous.version + 1) if self.previous else 1
         self.run = uuid.uuid4().hex[:12]
         self.tables = dict(self.previous.tables) if self.previous else {}
