@@ -88,10 +88,5 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
-def utc_day_start_seconds(day: Column) -> Column:
-    """Epoch seconds of 00:00 UTC on a date."""
-    return F.unix_date(day).cast("long") * F.lit(86400)
-
-
 def ensure_dimensions(dimensions: Mapping[str, Column] | None) -> dict[str, Column]:
     return dict(dimensions) if dimensions is not None else default_dimensions()

@@ -18,8 +18,8 @@ def top_buyers(purchases: DataFrame, survey: DataFrame, k: int = 100) -> DataFra
 
     Ranked by rows, then spend (NULL last), then ID. Spark keeps a top-k per
     task, so only ``k`` rows per task reach the final sort. The survey check
-    semi-joins the survey IDs against the ``k`` chosen IDs, broadcast
-    because their count is bounded by ``k``.
+    semi-joins the survey IDs against the ``k`` chosen IDs; both broadcast
+    sides hold at most ``k`` rows.
     """
     per_buyer = (
         purchases.where(F.col(ID).isNotNull())
@@ -29,7 +29,7 @@ def top_buyers(purchases: DataFrame, survey: DataFrame, k: int = 100) -> DataFra
     order = [F.col("purchases").desc(), F.col("total_spend").desc_nulls_last(), F.col(ID).asc()]
     top = per_buyer.orderBy(*order).limit(k)
     in_survey = _survey_ids(survey).join(F.broadcast(top.select(ID)), ID, "left_semi")
-    flagged = F.broadcast(top).join(in_survey.withColumn("__found", F.lit(True)), ID, "left")
+    flagged = top.join(F.broadcast(in_survey.withColumn("__found", F.lit(True))), ID, "left")
     ranked = flagged.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select(
         "rank", ID, "purchases", "total_spend",

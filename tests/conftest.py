@@ -54,7 +54,8 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return str(data_root().parent / "odd") if (data_root().parent / "odd").exists() else str(data_root() / "odd")
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    return str(data_root() / "odd")
 
 
 def duck_views(data_dir: str):
