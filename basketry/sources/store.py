@@ -48,6 +48,13 @@ def default_store_root(spark: SparkSession, name: str) -> str:
     return f"{base}/basketry/{name}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int
@@ -87,17 +94,25 @@ class TableSet:
         return Commit(r["version"], r["batch_id"], json.loads(r["tables"]))
 
     def read(self, name: str, commit: Commit | None = None) -> DataFrame:
-        """The contents of one table as of ``commit`` (default: the newest)."""
+        """The contents of one table as of ``commit`` (default: the newest).
+
+        A table is one folder, a list of appended folders, or a mapping of
+        bucket to folder.
+        """
         commit = commit or self.latest()
         if commit is None or name not in commit.tables:
             raise KeyError(f"{self.root}: no committed table {name!r}")
         paths = commit.tables[name]
+        if isinstance(paths, dict):
+            paths = list(paths.values())
         paths = paths if isinstance(paths, list) else [paths]
+        if not paths:
+            raise KeyError(f"{self.root}: table {name!r} holds no rows yet")
         return self.spark.read.parquet(*paths)
 
     def has(self, name: str) -> bool:
         commit = self.latest()
-        return commit is not None and name in commit.tables
+        return commit is not None and bool(commit.tables.get(name))
 
     def begin(self, previous: Commit | None = None) -> "PendingCommit":
         """Start a new version; tables written through it stay invisible until published.
@@ -147,6 +162,15 @@ class PendingCommit:
         self.tables[name] = path
         return self.table_set.spark.read.parquet(path)
 
+    def write_partitioned(self, name: str, df: DataFrame, column: str) -> str:
+        """Write ``df`` split into one folder per value of ``column``; returns the root.
+
+        The caller records which value folders the new version uses.
+        """
+        path = self._path(name)
+        df.write.partitionBy(column).parquet(path)
+        return path
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add ``df``'s rows to ``name``, keeping its committed rows."""
         path = self._path(name)
