@@ -48,13 +48,25 @@ def default_store_root(spark: SparkSession, name: str) -> str:
     return f"{base}/basketry/{name}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly remote) file system."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path`` (empty if it does not exist)."""
+    hadoop_path, fs = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int
@@ -73,25 +85,29 @@ class TableSet:
     def _commits(self) -> str:
         return f"{self.root}/commits"
 
+    def _record_dir(self, version: int, run: str) -> str:
+        # Records are grouped a thousand versions to a folder, so finding the
+        # newest lists one small folder however long the history grows.
+        return f"{self._commits}/{version // 1000:06d}/{version:08d}-{run}"
+
     def latest(self) -> Commit | None:
-        """The newest commit record, or None before the first commit."""
-        try:
-            records = (
-                self.spark.read.schema(_RECORD)
-                .option("recursiveFileLookup", "true")
-                .json(self._commits)
-                .orderBy("version", ascending=False)
-                .limit(1)
-                .collect()
-            )
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-        if not records:
-            return None
-        r = records[0]
-        return Commit(r["version"], r["batch_id"], json.loads(r["tables"]))
+        """The newest complete commit record, or None before the first commit.
+
+        Record folders are named by zero-padded version, so the newest is
+        found from folder names; a folder without Spark's success marker
+        (a record write that stopped) is passed over.
+        """
+        groups = sorted(list_names(self.spark, self._commits), reverse=True)
+        for group in groups:
+            group_dir = f"{self._commits}/{group}"
+            for name in sorted(list_names(self.spark, group_dir), reverse=True):
+                record_dir = f"{group_dir}/{name}"
+                if not path_exists(self.spark, f"{record_dir}/_SUCCESS"):
+                    continue
+                r = self.spark.read.schema(_RECORD).json(record_dir).first()
+                if r is not None:
+                    return Commit(r["version"], r["batch_id"], json.loads(r["tables"]))
+        return None
 
     def read(self, name: str, commit: Commit | None = None) -> DataFrame:
         """The contents of one table as of ``commit`` (default: the newest).
@@ -184,6 +200,6 @@ class PendingCommit:
         (
             self.table_set.spark.createDataFrame(record, _RECORD)
             .coalesce(1)
-            .write.json(f"{self.table_set._commits}/{self.version:08d}-{self.run}")
+            .write.json(self.table_set._record_dir(self.version, self.run))
         )
         return Commit(self.version, batch_id, self.tables)

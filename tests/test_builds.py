@@ -83,3 +83,19 @@ def test_purchase_summaries_build(spark, sf001, tmp_path):
     counts = {r["model"]: r["row_count"] for r in builds.run_purchase_summaries_build(spark, sf001, str(tmp_path / "p")).collect()}
     assert counts["respondent_summary"] == reports.respondent_summary_report(spark, sf001).count()
     assert spark.table("respondent_summary").count() == counts["respondent_summary"]
+
+
+def test_table_set_skips_unfinished_records(spark, tmp_path):
+    store = TableSet(spark, str(tmp_path / "set"))
+    assert store.latest() is None
+    first = store.commit(replace={"t": spark.range(3)})
+    second = store.commit(replace={"t": spark.range(5)}, batch_id=7)
+    assert (first.version, second.version) == (1, 2)
+    assert store.latest().batch_id == 7
+    assert store.read("t").count() == 5
+    # A record folder left without its success marker (a stopped write) is ignored.
+    unfinished = tmp_path / "set" / "commits" / "000000" / "00000003-unfinished"
+    unfinished.mkdir(parents=True)
+    (unfinished / "part-00000.json").write_text('{"version": 3, "batch_id": 8, "run": "x", "tables": "{}"}\n')
+    assert store.latest().version == 2
+    assert store.read("t").count() == 5
