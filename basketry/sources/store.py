@@ -17,7 +17,9 @@ re-running a batch a no-op.
 from __future__ import annotations
 
 import json
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,10 @@ _RECORD = T.StructType(
 )
 
 
+# Most tables one commit writes at the same time.
+_PARALLEL_WRITES = 4
+
+
 def default_store_root(spark: SparkSession, name: str) -> str:
     """Where a job keeps its tables when the caller names no folder.
 
@@ -151,10 +157,18 @@ class TableSet:
         committed contents.
         """
         pending = self.begin()
-        for name, df in (replace or {}).items():
-            pending.replace(name, df)
-        for name, df in (append or {}).items():
-            pending.append(name, df)
+        writes = [(pending.replace, name, df) for name, df in (replace or {}).items()]
+        writes += [(pending.append, name, df) for name, df in (append or {}).items()]
+        if len(writes) <= 1:
+            for write, name, df in writes:
+                write(name, df)
+        else:
+            # The tables are independent jobs writing to their own folders, so
+            # they are submitted together and Spark's scheduler interleaves
+            # their tasks; nothing is visible until the record is published.
+            with ThreadPoolExecutor(max_workers=min(len(writes), _PARALLEL_WRITES)) as pool:
+                for future in [pool.submit(write, name, df) for write, name, df in writes]:
+                    future.result()
         return pending.publish(batch_id)
 
 
@@ -167,6 +181,7 @@ class PendingCommit:
         self.version = (self.previous.version + 1) if self.previous else 1
         self.run = uuid.uuid4().hex[:12]
         self.tables = dict(self.previous.tables) if self.previous else {}
+        self._lock = threading.Lock()
 
     def _path(self, name: str) -> str:
         return f"{self.table_set.root}/data/{name}/{self.version:08d}-{self.run}"
@@ -175,7 +190,8 @@ class PendingCommit:
         """Write ``df`` as the new contents of ``name``; returns the written rows."""
         path = self._path(name)
         df.write.parquet(path)
-        self.tables[name] = path
+        with self._lock:
+            self.tables[name] = path
         return self.table_set.spark.read.parquet(path)
 
     def write_partitioned(self, name: str, df: DataFrame, column: str) -> str:
@@ -191,8 +207,9 @@ class PendingCommit:
         """Add ``df``'s rows to ``name``, keeping its committed rows."""
         path = self._path(name)
         df.write.parquet(path)
-        before = self.tables.get(name, [])
-        self.tables[name] = (before if isinstance(before, list) else [before]) + [path]
+        with self._lock:
+            before = self.tables.get(name, [])
+            self.tables[name] = (before if isinstance(before, list) else [before]) + [path]
 
     def publish(self, batch_id: int | None = None) -> Commit:
         """Make every table written so far visible at once."""
