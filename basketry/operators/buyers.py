@@ -59,6 +59,67 @@ def non_buyers(purchases: DataFrame, survey: DataFrame) -> DataFrame:
     return per_id.join(buyer_ids, ID, "left_anti")
 
 
+def buyer_category_loyalty(purchases: DataFrame, cover: tuple[int, int] = (4, 5)) -> DataFrame:
+    """Per buyer: how concentrated their categorised purchases are.
+
+    * ``lines`` and ``categories``: the buyer's lines with a category, and
+      how many distinct categories they fall in (uncategorised lines are
+      left out of every column);
+    * ``top_category`` with ``top_category_lines`` and ``top_category_share``:
+      the category with the most lines (ties: the smaller name) and its share
+      of ``lines``;
+    * ``category_spend``: summed spend over those lines (a NULL line spend
+      counts as nothing);
+    * ``cover_categories``: the fewest categories, taken by spend largest
+      first (ties: the smaller name), whose spend reaches the ``cover``
+      fraction (numerator, denominator; default 4/5) of ``category_spend``;
+      NULL when that spend is not positive. The comparison is exact decimal
+      arithmetic.
+
+    Lines are reduced per (buyer, category) on the map side, so the
+    per-buyer windows see one row per category however many lines a buyer
+    has, and the final grouping reuses the windows' partitioning by buyer.
+    """
+    num, den = cover
+    per_category = (
+        purchases.where(F.col(ID).isNotNull() & F.col("category").isNotNull())
+        .groupBy(ID, "category")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.coalesce(F.sum("total_spend"), F.lit(0).cast("decimal(38,2)")).alias("spend"),
+        )
+    )
+    by_spend = Window.partitionBy(ID).orderBy(F.col("spend").desc(), F.col("category").asc())
+    ranked = per_category.select(
+        ID,
+        "category",
+        "n",
+        "spend",
+        F.row_number().over(by_spend).alias("spend_rank"),
+        F.sum("spend").over(by_spend.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running"),
+        F.sum("spend").over(Window.partitionBy(ID)).alias("total"),
+    )
+    reached = F.col("running") * F.lit(den) >= F.col("total") * F.lit(num)
+    per_buyer = ranked.groupBy(ID).agg(
+        F.sum("n").alias("lines"),
+        F.count(F.lit(1)).alias("categories"),
+        F.min_by("category", F.struct(-F.col("n"), F.col("category"))).alias("top_category"),
+        F.max("n").alias("top_category_lines"),
+        F.max("total").alias("category_spend"),
+        F.min(F.when(reached, F.col("spend_rank"))).alias("__cover"),
+    )
+    return per_buyer.select(
+        ID,
+        "lines",
+        "categories",
+        "top_category",
+        "top_category_lines",
+        (F.col("top_category_lines") / F.col("lines")).alias("top_category_share"),
+        "category_spend",
+        F.when(F.col("category_spend") > 0, F.col("__cover")).cast("int").alias("cover_categories"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the buyer lists.
 
 _STAGED = f"WITH stage_purchases AS ({STAGE_PURCHASES_SQL})"
@@ -100,3 +161,32 @@ WHERE survey_responseid IS NOT NULL
                                 WHERE survey_responseid IS NOT NULL)
 GROUP BY 1
 """
+
+BUYER_CATEGORY_LOYALTY_SQL = f"""{_STAGED},
+per_category AS (
+  SELECT survey_responseid, category, count(*) AS n, coalesce(sum(total_spend), 0) AS spend
+  FROM stage_purchases
+  WHERE survey_responseid IS NOT NULL AND category IS NOT NULL
+  GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY survey_responseid ORDER BY spend DESC, category) AS spend_rank,
+         sum(spend) OVER (PARTITION BY survey_responseid ORDER BY spend DESC, category
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+         sum(spend) OVER (PARTITION BY survey_responseid) AS total,
+         row_number() OVER (PARTITION BY survey_responseid ORDER BY n DESC, category) AS line_rank
+  FROM per_category
+)
+SELECT survey_responseid,
+       sum(n) AS lines,
+       count(*) AS categories,
+       max(CASE WHEN line_rank = 1 THEN category END) AS top_category,
+       max(n) AS top_category_lines,
+       CAST(max(n) AS DOUBLE) / sum(n) AS top_category_share,
+       max(total) AS category_spend,
+       CAST(CASE WHEN max(total) > 0 THEN min(CASE WHEN running * 5 >= total * 4 THEN spend_rank END) END AS INTEGER)
+         AS cover_categories
+FROM ranked
+GROUP BY 1
+"""

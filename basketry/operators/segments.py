@@ -30,6 +30,8 @@ from basketry.operators.summaries import RESPONDENT_SUMMARY_SQL
 
 ROWS = "__n"
 SPEND = "__spend"
+# Metric name of the band that holds every surveyed buyer once.
+_ALL_SURVEYED = "__all_surveyed"
 
 
 def reduce_purchases(purchases: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -239,6 +241,63 @@ def segment_crosstab(survey: DataFrame, purchases: DataFrame, dimensions: Mappin
     return long.groupBy("metric_a", "band_a", "metric_b", "band_b").agg(*_segment_measures())
 
 
+def segment_share_of_wallet(
+    survey: DataFrame, purchases: DataFrame, dimensions: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Each segment's share of the category spend of all surveyed buyers.
+
+    Unlike the reports above, a buyer counts once per segment: survey rows
+    are reduced to distinct (buyer, metric, band) before the join, so a
+    response ID repeated in the survey does not multiply its purchases, and
+    respondents without purchases add nothing. Only lines of buyers present
+    in the survey count; uncategorised lines form the NULL category. A buyer
+    whose repeated survey rows give different answers sits in each of those
+    bands, so one metric's shares can add up to more than one.
+
+    Purchases are reduced per (buyer, category) on the map side first, so a
+    buyer holding a large share of all lines becomes one row per category
+    before the join. The category denominators come out of the same join
+    and aggregation, as one extra band holding every surveyed buyer once,
+    so the purchase lines are scanned a single time.
+    """
+    dims = ensure_dimensions(dimensions)
+    every_buyer = {**dims, _ALL_SURVEYED: F.lit(None).cast("string")}
+    bands = unpivot_bands(survey.where(F.col(ID).isNotNull()), every_buyer, [ID]).distinct()
+    # One row per (buyer, metric, band, category), so a plain row count is
+    # the exact number of distinct buyers.
+    per_segment = (
+        bands.join(reduce_purchases(purchases, ("category",)), ID)
+        .groupBy("metric", "demo_band", "category")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.sum(ROWS).alias("purchases"),
+            F.sum(SPEND).alias("total_spend"),
+        )
+    )
+    overall = F.col("metric") == F.lit(_ALL_SURVEYED)
+    by_category = Window.partitionBy("category")
+    with_totals = per_segment.select(
+        "*",
+        F.max(F.when(overall, F.col("users"))).over(by_category).alias("category_users"),
+        F.max(F.when(overall, F.col("total_spend"))).over(by_category).alias("category_spend"),
+    ).where(~overall)
+    return with_totals.select(
+        "metric",
+        "demo_band",
+        "category",
+        "users",
+        "purchases",
+        "total_spend",
+        "category_users",
+        "category_spend",
+        (F.col("users").cast("double") / F.col("category_users")).alias("user_share"),
+        F.when(
+            F.col("category_spend") != 0,
+            F.col("total_spend").cast("double") / F.col("category_spend").cast("double"),
+        ).alias("spend_share"),
+    )
+
+
 def top_categories_by_segment(detail: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` categories with the most purchase rows in each segment.
 
@@ -457,3 +516,32 @@ SELECT a.order_year, a.purchases_all, coalesce(j.purchases_joined, 0) AS purchas
 FROM all_rows AS a
 LEFT JOIN joined_rows AS j ON a.order_year IS NOT DISTINCT FROM j.order_year
 """
+
+_SURVEY_BANDS_SQL = "\nUNION ALL\n".join(
+    f"SELECT survey_responseid, '{metric}' AS metric, {band} AS demo_band "
+    f"FROM survey_responses WHERE survey_responseid IS NOT NULL"
+    for metric, band in _SQL_BANDS
+)
+
+SEGMENT_SHARE_OF_WALLET_SQL = f"""
+WITH stage_purchases AS ({STAGE_PURCHASES_SQL}),
+bands AS (SELECT DISTINCT * FROM ({_SURVEY_BANDS_SQL})),
+lines AS (
+  SELECT * FROM stage_purchases
+  WHERE survey_responseid IN (SELECT survey_responseid FROM survey_responses WHERE survey_responseid IS NOT NULL)
+),
+per_segment AS (
+  SELECT b.metric, b.demo_band, l.category,
+         count(DISTINCT l.survey_responseid) AS users, count(*) AS purchases, sum(l.total_spend) AS total_spend
+  FROM bands AS b JOIN lines AS l ON b.survey_responseid = l.survey_responseid
+  GROUP BY 1, 2, 3
+),
+per_category AS (
+  SELECT category, count(DISTINCT survey_responseid) AS category_users, sum(total_spend) AS category_spend
+  FROM lines GROUP BY 1
+)
+SELECT s.*, c.category_users, c.category_spend,
+       CAST(s.users AS DOUBLE) / c.category_users AS user_share,
+       CASE WHEN c.category_spend <> 0 THEN CAST(s.total_spend AS DOUBLE) / CAST(c.category_spend AS DOUBLE) END AS spend_share
+FROM per_segment AS s JOIN per_category AS c ON s.category IS NOT DISTINCT FROM c.category
+"""

@@ -169,6 +169,10 @@ def segment_crosstab_report(spark, data_dir):
     return segments.segment_crosstab(checked_staged_survey(spark, data_dir), staged_purchases(spark, data_dir))
 
 
+def segment_share_of_wallet_report(spark, data_dir):
+    return segments.segment_share_of_wallet(checked_staged_survey(spark, data_dir), staged_purchases(spark, data_dir))
+
+
 def top_categories_by_segment_report(spark, data_dir):
     return segments.top_categories_by_segment(segment_categories_report(spark, data_dir))
 
@@ -220,6 +224,10 @@ def top_buyers_report(spark, data_dir):
     return buyers.top_buyers(staged_purchases(spark, data_dir), staged_survey(spark, data_dir))
 
 
+def buyer_category_loyalty_report(spark, data_dir):
+    return buyers.buyer_category_loyalty(staged_purchases(spark, data_dir))
+
+
 def unsurveyed_buyers_report(spark, data_dir):
     return buyers.unsurveyed_buyers(staged_purchases(spark, data_dir), staged_survey(spark, data_dir))
 
