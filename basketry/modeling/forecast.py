@@ -92,7 +92,10 @@ def backtest_error(purchases: DataFrame, horizon: int = 3) -> DataFrame:
 
     The model is refitted without those months and compared with what was
     actually spent, per category, beside the error of repeating the last
-    known month.
+    known month. A category with no line in a held-back month spent nothing
+    that month; a category first seen in the held-back months has nothing to
+    forecast from and is left out of both errors. One row: both errors and
+    the number of (category, month) forecasts scored.
     """
     history = monthly_category_spend(purchases)
     last = history.agg(F.max("month")).first()[0]
@@ -106,4 +109,5 @@ def backtest_error(purchases: DataFrame, horizon: int = 3) -> DataFrame:
     return joined.agg(
         F.avg(F.abs(F.col("forecast_spend") - F.col("spend"))).alias("model_mae"),
         F.avg(F.abs(F.col("last_month_spend") - F.col("spend"))).alias("naive_mae"),
+        F.count(F.lit(1)).alias("forecasts"),
     )

@@ -77,6 +77,14 @@ def test_forecast_covers_next_quarter(spark, sf001):
     assert result.where(F.col("forecast_spend") < 0).count() == 0
 
 
+def test_forecast_beats_repeating_last_month(spark, sf001):
+    """Held-back final quarter: the fitted forecast errs less than the naive one."""
+    row = learning.category_forecast_evaluation_job(spark, sf001).collect()
+    assert len(row) == 1
+    assert row[0]["forecasts"] > 0
+    assert row[0]["model_mae"] < row[0]["naive_mae"]
+
+
 def test_evaluation_jobs_return_one_row(spark, sf001):
     assert learning.category_fill_evaluation_job(spark, sf001).count() == 1
 
