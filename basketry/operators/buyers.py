@@ -120,6 +120,74 @@ def buyer_category_loyalty(purchases: DataFrame, cover: tuple[int, int] = (4, 5)
     )
 
 
+def buyer_activity(purchases: DataFrame) -> DataFrame:
+    """Per buyer: last order date, distinct order days and spend (NULL spend as 0)."""
+    return (
+        purchases.where(F.col(ID).isNotNull())
+        .groupBy(ID)
+        .agg(
+            F.max("order_date").alias("last_order_date"),
+            F.count_distinct("order_date").alias("order_days"),
+            F.coalesce(F.sum("total_spend"), F.lit(0).cast("decimal(38,2)")).alias("total_spend"),
+        )
+    )
+
+
+def rfm_boundaries(activity: DataFrame, bins: int = 5, accuracy: int = 10_000) -> DataFrame:
+    """One row: the data's last order date and the ``bins`` - 1 inner score boundaries.
+
+    Boundaries are approximate quantiles (Greenwald-Khanna, rank error about
+    1/``accuracy``) of the last order day, order days and spend over all
+    buyers; the sketch merges map-side, so no task holds every buyer.
+    """
+    probs = [i / bins for i in range(1, bins)]
+    return activity.agg(
+        F.max("last_order_date").alias("as_of_date"),
+        F.percentile_approx(F.unix_date("last_order_date"), probs, accuracy).alias("recency_bounds"),
+        F.percentile_approx("order_days", probs, accuracy).alias("frequency_bounds"),
+        F.percentile_approx(F.col("total_spend").cast("double"), probs, accuracy).alias("monetary_bounds"),
+    )
+
+
+def _score(bounds: str, value) -> F.Column:
+    # 1 + the number of boundaries below the value: a value equal to a
+    # boundary stays in the lower band, and a NULL value scores 1.
+    return (F.lit(1) + F.size(F.filter(F.col(bounds), lambda b: b < value))).cast("int")
+
+
+def buyer_rfm_scores(purchases: DataFrame, bins: int = 5, accuracy: int = 10_000) -> DataFrame:
+    """Recency, frequency and monetary scores (1 = lowest band, ``bins`` = highest) per buyer.
+
+    Recency is days from the buyer's last order to the last order date in
+    the data (more recent scores higher); frequency is distinct order days;
+    monetary is summed line spend. Each score places the buyer among all
+    buyers by approximate quantile boundaries (:func:`rfm_boundaries`).
+    ``rfm_cell`` joins the three digits, e.g. ``"545"``.
+
+    The boundaries are one row, broadcast to every buyer. Spark plans that
+    as a nested-loop join whose build side is that single row, so its cost
+    is linear in buyers, and adaptive execution reuses the per-buyer
+    aggregate's shuffle for both sides: the lines are scanned once and
+    nothing is collected to the driver.
+    """
+    activity = buyer_activity(purchases)
+    bounds = rfm_boundaries(activity, bins, accuracy).withColumn("__k", F.lit(0))
+    joined = activity.withColumn("__k", F.lit(0)).join(F.broadcast(bounds), "__k")
+    scored = joined.select(
+        ID,
+        "last_order_date",
+        F.datediff("as_of_date", "last_order_date").alias("recency_days"),
+        "order_days",
+        "total_spend",
+        _score("recency_bounds", F.unix_date("last_order_date")).alias("recency_score"),
+        _score("frequency_bounds", F.col("order_days")).alias("frequency_score"),
+        _score("monetary_bounds", F.col("total_spend").cast("double")).alias("monetary_score"),
+    )
+    return scored.withColumn(
+        "rfm_cell", F.concat_ws("", "recency_score", "frequency_score", "monetary_score")
+    )
+
+
 # Reference SQL (DuckDB dialect) for the buyer lists.
 
 _STAGED = f"WITH stage_purchases AS ({STAGE_PURCHASES_SQL})"

@@ -228,6 +228,10 @@ def buyer_category_loyalty_report(spark, data_dir):
     return buyers.buyer_category_loyalty(staged_purchases(spark, data_dir))
 
 
+def buyer_rfm_scores_report(spark, data_dir):
+    return buyers.buyer_rfm_scores(staged_purchases(spark, data_dir))
+
+
 def unsurveyed_buyers_report(spark, data_dir):
     return buyers.unsurveyed_buyers(staged_purchases(spark, data_dir), staged_survey(spark, data_dir))
 

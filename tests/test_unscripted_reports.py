@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pyspark.sql.functions as F
 import pytest
 
+from basketry.operators import buyers
 from basketry.plans import reports
 
 from compare import normalize_rows
@@ -115,3 +118,38 @@ def test_approx_quantiles_rank_error(spark, data_dir):
         for f, v in ((0.5, row["p50"]), (0.9, row["p90"]), (0.99, row["p99"])):
             assert (values < v).sum() <= (f + 0.01) * n
             assert (values <= v).sum() >= (f - 0.01) * n
+
+
+def test_buyer_rfm_scores_brute_force(spark, data_dir):
+    purchases = reports.staged_purchases(spark, data_dir)
+    bounds = buyers.rfm_boundaries(buyers.buyer_activity(purchases)).first()
+    result = reports.buyer_rfm_scores_report(spark, data_dir).toPandas().set_index("survey_responseid")
+    lines = purchases.select("survey_responseid", "order_date", "total_spend").toPandas()
+    lines = lines[lines["survey_responseid"].notna()]
+    lines["spend"] = lines["total_spend"].map(lambda v: 0.0 if v is None else float(v))
+    lines["day"] = lines["order_date"].map(lambda d: None if d is None else (d - dt.date(1970, 1, 1)).days)
+    per_buyer = lines.groupby("survey_responseid").agg(
+        last_day=("day", "max"), order_days=("order_date", "nunique"), spend=("spend", "sum"))
+    assert set(result.index) == set(per_buyer.index)
+    as_of = lines["day"].max()
+    assert bounds["as_of_date"] == dt.date(1970, 1, 1) + dt.timedelta(days=int(as_of))
+
+    # Each boundary sits near its quantile rank among the buyers.
+    for column, key in (("last_day", "recency_bounds"), ("order_days", "frequency_bounds"), ("spend", "monetary_bounds")):
+        values = per_buyer[column].dropna().to_numpy(dtype=float)
+        for p, b in zip((0.2, 0.4, 0.6, 0.8), bounds[key]):
+            assert (values < b).mean() <= p + 0.01 and (values <= b).mean() >= p - 0.01, (column, p, b)
+
+    def score(value, bs):
+        return 1 if pd.isna(value) else 1 + sum(b < value for b in bs)
+
+    for buyer, row in per_buyer.iterrows():
+        got = result.loc[buyer]
+        r, f, m = (score(row["last_day"], bounds["recency_bounds"]), score(row["order_days"], bounds["frequency_bounds"]),
+                   score(row["spend"], bounds["monetary_bounds"]))
+        assert (got["recency_score"], got["frequency_score"], got["monetary_score"]) == (r, f, m), buyer
+        assert got["rfm_cell"] == f"{r}{f}{m}"
+        assert got["order_days"] == row["order_days"]
+        assert float(got["total_spend"]) == pytest.approx(row["spend"])
+        expected_recency = None if pd.isna(row["last_day"]) else int(as_of - row["last_day"])
+        assert (None if pd.isna(got["recency_days"]) else int(got["recency_days"])) == expected_recency
