@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,21 +16,43 @@ def product_catalog(raw_lines: DataFrame) -> DataFrame:
     """One row per product code: usual title and category, variety, dates, buyers.
 
     The usual title (and category) is the non-NULL value on most of the
-    code's rows, ties broken by the smallest in code-point order. Spark's
-    ``mode`` keeps one count per distinct value and merges map-side.
+    code's rows, ties broken by the smallest in code-point order.
+
+    One grouping-sets aggregation counts rows per (code, title), per
+    (code, category) and per (code, buyer), combining map-side; a second
+    aggregation per code then picks each usual value with ``min_by`` over
+    (-rows, value) and counts titles and buyers from their own sets. A code
+    bought by a large share of all buyers is spread over the first
+    aggregation's shuffle by its titles, categories and buyers, and every
+    aggregate keeps a fixed-size buffer.
     """
-    return (
-        raw_lines.where(F.col(CODE).isNotNull())
-        .groupBy(CODE)
-        .agg(
-            F.mode("Title", True).alias("title"),
-            F.mode("Category", True).alias("category"),
-            F.count_distinct("Title").alias("title_variants"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-            F.count_distinct(ID).alias("users"),
-            F.count(F.lit(1)).alias("purchases"),
-        )
+    lines = raw_lines.where(F.col(CODE).isNotNull())
+    grouped = lines.groupingSets(
+        [[CODE, "Title"], [CODE, "Category"], [CODE, ID]], CODE, "Title", "Category", ID
+    ).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min("order_date").alias("__first"),
+        F.max("order_date").alias("__last"),
+        F.grouping_id().alias("__set"),
+    )
+    # grouping_id sets one bit per grouping column left out, in the order
+    # (code, Title, Category, buyer), so each set has its own number.
+    by_title = F.col("__set") == F.lit(0b0011)
+    by_category = F.col("__set") == F.lit(0b0101)
+    by_buyer = F.col("__set") == F.lit(0b0110)
+
+    def usual(in_set: Column, column: str) -> Column:
+        value = F.when(in_set, F.col(column))
+        return F.min_by(value, F.when(value.isNotNull(), F.struct(-F.col("__n"), value)))
+
+    return grouped.groupBy(CODE).agg(
+        usual(by_title, "Title").alias("title"),
+        usual(by_category, "Category").alias("category"),
+        F.count(F.when(by_title, F.col("Title"))).alias("title_variants"),
+        F.min(F.when(by_title, F.col("__first"))).alias("first_order_date"),
+        F.max(F.when(by_title, F.col("__last"))).alias("last_order_date"),
+        F.count(F.when(by_buyer, F.col(ID))).alias("users"),
+        F.sum(F.when(by_title, F.col("__n"))).alias("purchases"),
     )
 
 
