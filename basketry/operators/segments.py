@@ -46,9 +46,17 @@ def reduce_purchases(purchases: DataFrame, keys: Sequence[str] = ()) -> DataFram
 def attach_reduced(survey: DataFrame, reduced: DataFrame) -> DataFrame:
     """Survey rows left-joined to per-buyer reductions (survey preserved).
 
-    Only the survey columns a report reads survive column pruning.
+    Planned as an inner join plus the survey rows whose ID no reduction
+    carries (an anti-join), which gives the same rows. A left outer join can
+    only broadcast the reductions and must stream the survey, so a survey
+    held in a few files would push every joined row through a few tasks;
+    the inner join streams the reductions with their own partitioning and
+    broadcasts the survey when its measured size allows. Only the survey
+    columns a report reads survive column pruning.
     """
-    return survey.join(reduced, ID, "left")
+    matched = reduced.join(survey, ID, "inner")
+    unmatched = survey.join(reduced.select(ID), ID, "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def unpivot_bands(df: DataFrame, dims: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:
