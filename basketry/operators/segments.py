@@ -173,6 +173,25 @@ def segment_category_share(report: DataFrame) -> DataFrame:
     )
 
 
+def segment_category_penetration(report: DataFrame) -> DataFrame:
+    """Share of a segment's users who have lines in each category.
+
+    ``penetration`` is the category's distinct users over the segment's
+    distinct users, from the category-by-segment report, so it keeps that
+    report's row semantics: the NULL category row holds respondents without
+    purchases together with buyers of uncategorised lines, and a NULL band
+    has no segment totals and so no penetration.
+    """
+    return report.select(
+        "demo_band",
+        "category",
+        "metric",
+        "users",
+        "base_users",
+        F.when(F.col("base_users") != 0, F.col("users").cast("double") / F.col("base_users")).alias("penetration"),
+    )
+
+
 def segment_category_index(report: DataFrame, survey: DataFrame, purchases: DataFrame) -> DataFrame:
     """Category share within a segment against its share among all joined rows.
 
@@ -451,6 +470,13 @@ SELECT demo_band, category, metric, purchases, base_purchases,
 FROM report
 """
 
+SEGMENT_CATEGORY_PENETRATION_SQL = f"""
+WITH report AS ({CATEGORY_BY_SEGMENT_SQL})
+SELECT demo_band, category, metric, users, base_users,
+       CASE WHEN base_users <> 0 THEN CAST(users AS DOUBLE) / base_users END AS penetration
+FROM report
+"""
+
 SEGMENT_CATEGORY_INDEX_SQL = f"""{_JOINED},
 {_REPORT_CTES},
 overall AS (

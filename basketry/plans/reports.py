@@ -145,6 +145,10 @@ def segment_category_share_report(spark, data_dir):
     return segments.segment_category_share(category_by_segment_report(spark, data_dir))
 
 
+def segment_category_penetration_report(spark, data_dir):
+    return segments.segment_category_penetration(category_by_segment_report(spark, data_dir))
+
+
 def segment_category_index_report(spark, data_dir):
     return segments.segment_category_index(
         category_by_segment_report(spark, data_dir),
