@@ -22,6 +22,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -166,8 +167,11 @@ class TableSet:
             # The tables are independent jobs writing to their own folders, so
             # they are submitted together and Spark's scheduler interleaves
             # their tasks; nothing is visible until the record is published.
+            # The threads carry the caller's job group, pool and job tags.
             with ThreadPoolExecutor(max_workers=min(len(writes), _PARALLEL_WRITES)) as pool:
-                for future in [pool.submit(write, name, df) for write, name, df in writes]:
+                carry = inheritable_thread_target(self.spark)
+                futures = [pool.submit(carry(write), name, df) for write, name, df in writes]
+                for future in futures:
                     future.result()
         return pending.publish(batch_id)
 
