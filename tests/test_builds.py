@@ -99,3 +99,15 @@ def test_table_set_skips_unfinished_records(spark, tmp_path):
     (unfinished / "part-00000.json").write_text('{"version": 3, "batch_id": 8, "run": "x", "tables": "{}"}\n')
     assert store.latest().version == 2
     assert store.read("t").count() == 5
+
+
+def test_table_set_publishes_nothing_when_one_table_fails(spark, tmp_path):
+    store = TableSet(spark, str(tmp_path / "set"))
+    store.commit(replace={"a": spark.range(2), "b": spark.range(3)})
+    failing = spark.range(4).select(F.raise_error(F.lit("stopped on purpose")).alias("id"))
+    with pytest.raises(Exception):
+        store.commit(replace={"a": spark.range(10), "b": failing, "c": spark.range(1)})
+    # The tables written alongside the failed one stay invisible.
+    latest = store.latest()
+    assert latest.version == 1 and "c" not in latest.tables
+    assert store.read("a").count() == 2 and store.read("b").count() == 3
