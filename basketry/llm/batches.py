@@ -38,3 +38,32 @@ def list_array(lengths, values: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[tuple[int, int]]]]:
+    """Tables of the rows in order, and where the groups with one value in the first column lie in them.
+
+    The batches hold the rows sorted by that column, which is a whole number; no group is cut.
+    """
+
+    def grouped(parts: list[pa.RecordBatch]) -> tuple[pa.Table, list[tuple[int, int]]]:
+        table = pa.Table.from_batches(parts)
+        keys = table.column(0).to_numpy()
+        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        return table, list(zip(edges, edges[1:]))
+
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(0).to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last:
+            yield grouped([*pending, batch.slice(0, last)])
+            pending = []
+        elif pending and pending[-1].column(0)[0].as_py() != keys[0]:
+            yield grouped(pending)
+            pending = []
+        pending.append(batch.slice(last))
+    if pending:
+        yield grouped(pending)

@@ -15,7 +15,9 @@ from basketry.llm.licenses import scan_licenses
 from basketry.llm.mixing import mix_sources
 from basketry.llm.pieces import decode_pieces, encode_pieces
 from basketry.llm.secrets import BASE_RULES, RULES, blob_id, list_spans, scan_new_texts
+from basketry.llm.text_dedup import find_near_duplicates
 from basketry.llm.token_counts import count_tokens
+from basketry.llm.vector_dedup import link_vectors
 
 #: Texts with more tokens than this don't fit a training window.
 WINDOW_TOKENS = 1024
@@ -104,3 +106,15 @@ def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mix_sources(documents(spark, data_dir, "doc_id", "source", "text"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def text_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of every document; the one the class is named by is kept."""
+    classes = find_near_duplicates(documents(spark, data_dir, "doc_id", "text"))
+    return classes.select("doc_id", "class_id", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+
+
+def vector_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of every embedding to similar ones; the smallest of each component is kept."""
+    linked = link_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding"))
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
