@@ -123,12 +123,16 @@ def list_spans(spans: Column, rules: tuple[Rule, ...]) -> Column:
     return F.array_join(written, ",")
 
 
-def redact(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """The text with every secret replaced by a mark, one rule after another."""
+def redact(files: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Replace every secret in column ``text`` by a mark, one rule after another. Null stays null."""
+
+    def masked(rule: Rule) -> Column:
+        def piece(x: Column) -> Column:
+            return F.concat(x["gap"], F.when(rule.counts(x["match"]), REDACTED).otherwise(F.coalesce(x["match"], F.lit(""))))
+
+        pieces = F.transform(cut_at_matches(F.col(text), rule), piece)
+        return F.when(F.col(text).rlike(rule.pattern), F.array_join(pieces, "")).otherwise(F.col(text))
+
     for rule in rules:
-        masked = F.transform(
-            cut_at_matches(text, rule),
-            lambda x, rule=rule: F.concat(x["gap"], F.when(rule.counts(x["match"]), REDACTED).otherwise(F.coalesce(x["match"], F.lit("")))),
-        )
-        text = F.when(text.rlike(rule.pattern), F.array_join(masked, "")).otherwise(text)
-    return text
+        files = files.withColumn(text, masked(rule))
+    return files
