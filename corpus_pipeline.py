@@ -43,8 +43,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """Replace the secrets in texts that hold some; all documents stay."""
     found = scan_new_texts(docs).where(F.size("spans") > 0).select("blob_id", F.lit(True).alias("has_secrets"))
     marked = docs.select(*COLUMNS, blob_id(F.col("text")).alias("blob_id")).join(found, "blob_id", "left")
-    masked = marked.withColumn("text", F.when(F.col("has_secrets"), redact(F.col("text"))).otherwise(F.col("text")))
-    return masked.withColumn("n_chars", F.when(F.col("has_secrets"), F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*COLUMNS)
+    masked = redact(marked.withColumn("masked", F.when(F.col("has_secrets"), F.col("text"))), "masked")
+    changed = {"text": F.coalesce("masked", "text"), "n_chars": F.coalesce(F.length("masked").cast("long"), "n_chars")}
+    return masked.withColumns(changed).select(*COLUMNS)
 
 
 def repeat_to_target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
