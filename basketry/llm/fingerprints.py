@@ -34,18 +34,19 @@ def fingerprint_texts(texts: DataFrame, text: str = "text") -> DataFrame:
     """
     others = [c for c in texts.columns if c not in (text, "fingerprint")]
     # A number for each row keeps repeated rows apart. All terms of a row are counted in the task that reads it.
-    numbered = texts.select(F.monotonically_increasing_id().alias("__row"), F.struct(*others).alias("__others"), F.col(text).alias("__text"))
-    rows = numbered.select("__row", "__others", F.explode_outer(terms(F.col("__text"))).alias("__term"))
+    numbered = texts.select(F.monotonically_increasing_id().alias("__row"), *others, F.col(text).alias("__text"))
+    rows = numbered.select("__row", *others, F.explode_outer(terms(F.col("__text"))).alias("__term"))
     hashed = rows.withColumn("__hash", F.when(F.col("__term").isNotNull(), F.xxhash64("__term")))
     sums = [F.sum(F.shiftrightunsigned("__hash", i).bitwiseAND(F.lit(PAIR))).alias(f"__votes{i}") for i in range(HALF)]
-    counted = hashed.groupBy("__row").agg(F.first("__others").alias("__others"), F.count("__hash").alias("__terms"), *sums)
+    # All columns are part of the key: with numbers alone to add up, Spark counts without sorting.
+    counted = hashed.groupBy("__row", *others).agg(F.count("__hash").alias("__terms"), *sums)
 
     def bit(votes: Column, place: int) -> Column:
         return F.when(votes * 2 > F.col("__terms"), F.shiftleft(F.lit(1).cast("long"), place)).otherwise(F.lit(0).cast("long"))
 
     bits = [bit(F.col(f"__votes{i}").bitwiseAND(F.lit((1 << HALF) - 1)), i) for i in range(HALF)]
     bits += [bit(F.shiftrightunsigned(f"__votes{i}", HALF), i + HALF) for i in range(HALF)]
-    return counted.select("__others.*", reduce(Column.bitwiseOR, bits).alias("fingerprint"))
+    return counted.select(*others, reduce(Column.bitwiseOR, bits).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
