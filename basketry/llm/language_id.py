@@ -32,10 +32,10 @@ def hashed_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     rolled, crosses = np.zeros(len(codes), np.uint32), np.zeros(len(codes), bool)
     rows = []
     for n in range(max(LENGTHS)):
-        shifted, broken = (codes, breaks) if not n else (np.append(codes[:1].repeat(n), codes[:-n]), np.append(breaks[:1].repeat(n), breaks[:-n]))
+        shifted = np.append(np.zeros(n, np.uint32), codes)[: len(codes)]
         rolled = (rolled + shifted) * np.uint32(0x9E3779B1)
         rolled ^= rolled >> np.uint32(15)
-        crosses = crosses | broken
+        crosses |= shifted == 0
         if n + 1 in LENGTHS:
             rows.append(np.where(crosses, BUCKETS, rolled & np.uint32(BUCKETS - 1)).astype(np.int32))
     return np.array(rows), np.flatnonzero(breaks)

@@ -22,7 +22,9 @@ MOST_COPIES = 2
 BINS_PER_DOUBLING = 8
 NEWTON_STEPS = 60
 #: Documents whose rounding may be changed in a source so that its words meet the target.
-CORRECTIONS = 16
+CORRECTIONS = 32
+#: Documents that each bin puts forward for such a change, either way.
+OFFERS = 8
 
 
 def count_words(text: Column) -> Column:
@@ -96,15 +98,15 @@ def solve_tilt(bins: Column, target: Column) -> Column:
 def corrections(rounded: DataFrame) -> DataFrame:
     """Single copies to add or take away so that each source's words meet its target.
 
-    Each bin of a source puts forward one document that can have a copy more and one that
-    can do with one less. The one that brings the source closest to its target is taken,
+    Each bin of a source puts forward some documents that can have a copy more and some
+    that can do with one less. The one that brings the source closest to its target is taken,
     again and again, while that helps.
     """
     document = F.struct("key", "size")
     spread = F.xxhash64("key", "size")
     bins = (
         rounded.where("size > 0")
-        .groupBy("source", size_bin(F.col("size")).alias("bin"))
+        .groupBy("source", size_bin(F.col("size")).alias("bin"), F.pmod(spread, F.lit(OFFERS)).alias("place"))
         .agg(
             F.first("target").alias("target"),
             F.sum(F.col("size") * F.col("copies")).alias("taken"),
