@@ -446,15 +446,28 @@ SEGMENT_CATEGORIES_SQL = f"""{_JOINED}
 {_branches("{band} AS demo_band, category, '{metric}' AS metric", "1, 2, 3")}
 """
 
-_REPORT_CTES = f"""analysis AS ({_branches("{band} AS demo_band, category, '{metric}' AS metric", "1, 2, 3")}),
-base AS ({_branches("{band} AS demo_band, '{metric}' AS metric", "1, 2")}),
+_BANDED_SQL = "\nUNION ALL\n".join(
+    f"SELECT *, {band} AS demo_band, '{metric}' AS metric FROM respondent_purchases" for metric, band in _SQL_BANDS
+)
+
+# One pass gives each band's categories and its total; an unanswered question has no total to compare with.
+_REPORT_CTES = f"""grouped AS (
+  SELECT demo_band, category, metric, grouping(category) AS is_total, {_MEASURES_SQL}
+  FROM ({_BANDED_SQL})
+  GROUP BY GROUPING SETS ((metric, demo_band, category), (metric, demo_band))
+),
+compared AS (
+  SELECT *, first_value(struct_pack(u := users, p := purchases, s := total_spend))
+              OVER (PARTITION BY metric, demo_band ORDER BY is_total DESC) AS total
+  FROM grouped
+),
 report AS (
-  SELECT analysis.*,
-         base.users AS base_users,
-         base.purchases AS base_purchases,
-         base.total_spend AS base_total_spend
-  FROM analysis
-  LEFT JOIN base ON base.demo_band = analysis.demo_band AND base.metric = analysis.metric
+  SELECT demo_band, category, metric, users, purchases, total_spend,
+         CASE WHEN demo_band IS NOT NULL THEN total.u END AS base_users,
+         CASE WHEN demo_band IS NOT NULL THEN total.p END AS base_purchases,
+         CASE WHEN demo_band IS NOT NULL THEN total.s END AS base_total_spend
+  FROM compared
+  WHERE is_total = 0
 )"""
 
 CATEGORY_BY_SEGMENT_SQL = f"""{_JOINED},

@@ -7,6 +7,10 @@ import decimal
 import math
 from collections import Counter
 
+import duckdb
+
+TABLES = ("purchase_lines", "survey_responses", "survey_codebook")
+
 
 def _norm(value, digits: int = 9):
     if value is None:
@@ -54,3 +58,12 @@ def assert_same_rows(spark_df, duck_con, sql: str, digits: int = 9) -> None:
             f"sql-only {sum((right - left).values())}\n"
             f"spark-only sample: {only_left}\nsql-only sample: {only_right}"
         )
+
+
+def duck_views(data_dir: str):
+    """A DuckDB connection with the tables of ``data_dir`` as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con

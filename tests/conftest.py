@@ -16,8 +16,6 @@ os.environ["PYTHONPATH"] = os.pathsep.join(
     p for p in (str(REPO), os.environ.get("PYTHONPATH", "")) if p
 )
 
-TABLES = ("purchase_lines", "survey_responses", "survey_codebook")
-
 
 def data_root() -> Path:
     root = os.environ.get("TEST_DATA_DIR")
@@ -56,13 +54,3 @@ def sf001() -> str:
 def odd_dir() -> str:
     """Small copies of the tables with NULLs, repeated rows and repeated keys."""
     return str(data_root() / "odd")
-
-
-def duck_views(data_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con

@@ -11,8 +11,7 @@ import pytest
 from basketry.operators import buyers
 from basketry.plans import reports
 
-from compare import normalize_rows
-from conftest import duck_views
+from compare import normalize_rows, duck_views
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
