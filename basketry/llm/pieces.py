@@ -18,10 +18,11 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from basketry.llm.batches import list_array, text_blocks
 
-ENCODED = "struct<ids:array<int>,begins:array<int>,ends:array<int>>"
+ENCODED = "ids array<int>, begins array<int>, ends array<int>"
 SPACE_MARK = "▁".encode()
 #: Piece kinds in a model file.
 UNKNOWN, CONTROL, BYTE = 2, 3, 6
@@ -155,7 +156,8 @@ class PieceModel:
             ends = np.cumsum(self.lengths[ids])
             if len(ids) and ends[-1] != len(normal):
                 raise ValueError("the pieces don't cover the normalised text")
-            encoded.append((ids, start[ends - self.lengths[ids]], stop[ends - 1]) if len(ids) else (ids, ids, ids))
+            begins = ends - self.lengths[ids]
+            encoded.append((ids, start[begins].astype(np.int32), stop[ends - 1].astype(np.int32)) if len(ids) else (ids, ids, ids))
         return encoded
 
 
@@ -165,24 +167,30 @@ def _model(data: bytes) -> PieceModel:
 
 
 def encode_pieces(texts: DataFrame, model_path: str | Path, text: str = "text", into: str = "encoded") -> DataFrame:
-    """Add column ``into``: the ids of the text's pieces and the original bytes that each covers.
+    """Replace column ``text`` by ``into``: the ids of its pieces and the original bytes that each covers.
 
     ``ids``, ``begins`` and ``ends`` run in parallel; a piece covers the UTF-8 bytes from
     its begin up to its end. The mark that the model puts before the first word covers no
-    bytes. Null and empty texts have no pieces. A column that is already named ``into`` is replaced.
-    The model file is read once by the driver and sent to the executors.
+    bytes. Null and empty texts have no pieces. Other columns stay, but for one already
+    named ``into``. The model file is read once by the driver and sent to the executors.
     """
     model = texts.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
-
-    @F.arrow_udf(returnType=ENCODED)
-    def encode(column: pa.Array) -> pa.Array:
-        found = [x for block in text_blocks(column) for x in _model(model.value).encode(block)]
-        lengths = [len(ids) for ids, _, _ in found]
-        flat = [np.concatenate(part) if found else np.array([], np.int32) for part in zip(*found, strict=True)] or [[]] * 3
-        lists = [list_array(lengths, values, pa.int32()) for values in flat]
-        return pa.StructArray.from_arrays(lists, ["ids", "begins", "ends"])
-
-    return texts.withColumn(into, encode(F.col(text)))
+    others = texts.drop(text, into)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            # Offsets take more room than the text, so they leave in small batches.
+            for block in text_blocks(batch.column(batch.num_columns - 1)):
+                found = _model(model.value).encode(block)
+                lengths = [len(ids) for ids, _, _ in found]
+                lists = [list_array(lengths, np.concatenate(part), pa.int32()) for part in zip(*found, strict=True)]
+                rest = batch.slice(done, len(block)).columns[:-1]
+                done += len(block)
+                yield pa.RecordBatch.from_arrays([*rest, pa.StructArray.from_arrays(lists, ["ids", "begins", "ends"])], [*others.columns, into])
+
+    schema = StructType([*others.schema.fields, StructField(into, StructType.fromDDL(ENCODED))])
+    return texts.select(*others.columns, text).mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | Path, ids: str | Column = "ids", into: str = "decoded") -> DataFrame:
