@@ -176,6 +176,7 @@ def encode_pieces(texts: DataFrame, model_path: str | Path, text: str = "text",
     """
     model = texts.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
     others = texts.drop(text, into)
+    names = [*others.columns, into]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +188,7 @@ def encode_pieces(texts: DataFrame, model_path: str | Path, text: str = "text",
                 lists = [list_array(lengths, np.concatenate(part), pa.int32()) for part in zip(*found, strict=True)]
                 rest = batch.slice(done, len(block)).columns[:-1]
                 done += len(block)
-                yield pa.RecordBatch.from_arrays([*rest, pa.StructArray.from_arrays(lists, ["ids", "begins", "ends"])], [*others.columns, into])
+                yield pa.RecordBatch.from_arrays([*rest, pa.StructArray.from_arrays(lists, ["ids", "begins", "ends"])], names)
 
     schema = StructType([*others.schema.fields, StructField(into, StructType.fromDDL(ENCODED))])
     return texts.select(*others.columns, text).mapInArrow(encode, schema)
