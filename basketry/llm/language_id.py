@@ -122,6 +122,8 @@ def identify_language(
 
     if not labels:
         return texts.withColumns({into: F.lit(UNDETERMINED), score: F.lit(0.0)})
+    # Spark would otherwise classify once more for a filter on the result.
+    classify = classify.asNondeterministic()
     guess, written = "__guess", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     names = F.array(*map(F.lit, labels))
     return (
