@@ -3,10 +3,10 @@
 Spend is first summed per (normalised category, calendar month) by Spark,
 so each category's history is one row per month (a few dozen rows however
 many lines there are). Each history is then fitted independently with
-``applyInPandas``: a least-squares line through the last 24 months plus
-month-of-year offsets learned from earlier years, damped towards the recent
-mean when the history is short. Categories are spread across tasks by the
-grouping shuffle.
+``applyInPandas``: the mean of the last 24 months, a trend through them, and
+month-of-year offsets within each year. Trend and offsets are damped, the more
+the shorter the history, so that a new category is forecast close to its mean.
+Categories are spread across tasks by the grouping shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +17,12 @@ from pyspark.sql import types as T
 
 from basketry.functions.columns import normalized_label
 
+TREND_MONTHS = 24
+# Added to the trend's sum of squared months: that of a single year (143), so a year's trend counts half.
+TREND_DAMPING = 143.0
+# Years without any offset that are averaged with those there are.
+SEASON_DAMPING = 2
+
 FORECAST_SCHEMA = T.StructType(
     [
         T.StructField("category", T.StringType()),
@@ -59,19 +65,20 @@ def forecast_category_spend(purchases: DataFrame, horizon: int = 3) -> DataFrame
         full = series.reindex(np.arange(idx.min(), last_index + 1), fill_value=0.0)
         t = full.index.to_numpy().astype(float)
         y = full.to_numpy()
-        recent = slice(max(0, len(y) - 24), len(y))
-        if len(y) >= 3:
-            slope, intercept = np.polyfit(t[recent], y[recent], 1)
-        else:
-            slope, intercept = 0.0, float(y.mean())
-        trend = intercept + slope * t
-        residual = y - trend
-        months = (full.index.to_numpy() % 12)
-        seasonal = {m: float(residual[months == m].mean()) for m in range(12)} if len(y) >= 24 else {}
+        recent_t, recent_y = t[-TREND_MONTHS:], y[-TREND_MONTHS:]
+        middle, level = recent_t.mean(), recent_y.mean()
+        spread = recent_t - middle
+        slope = spread @ (recent_y - level) / (spread @ spread + TREND_DAMPING)
+        # Each month against the line through the twelve months it belongs to, counted back from the last.
+        frame = pd.DataFrame({"year": (last_index - full.index) // 12, "month": full.index % 12, "t": t, "y": y})
+        yearly = frame.groupby("year")[["t", "y"]].transform("mean")
+        off = frame["y"] - yearly["y"] - slope * (frame["t"] - yearly["t"])
+        by_month = off.groupby(frame["month"])
+        seasonal = by_month.sum() / (by_month.count() + SEASON_DAMPING)
         rows = []
         for h in range(1, horizon + 1):
             target = last_index + h
-            value = intercept + slope * target + seasonal.get(target % 12, 0.0)
+            value = level + slope * (target - middle) + seasonal.get(target % 12, 0.0)
             rows.append(
                 {
                     "category": pdf["category"].iloc[0],

@@ -1,7 +1,7 @@
 """Sketch-based variants for cheap refreshes over very large histories.
 
-Distinct buyers use HyperLogLog++ (``approx_count_distinct``): the sketch
-merges map-side, so no per-buyer rows are shuffled. Quantiles use the
+Distinct buyers use HyperLogLog sketches that merge map-side, so no per-buyer
+rows are shuffled. Quantiles use the
 Greenwald-Khanna summary behind ``percentile_approx``. Row counts and spend
 stay exact.
 """
@@ -17,6 +17,8 @@ from basketry.functions.columns import default_dimensions
 
 # Relative standard deviation of the distinct-count sketch.
 DEFAULT_RSD = 0.02
+# Sketches per product have up to 2^13 registers: a standard error of 1.2%.
+PRODUCT_SKETCH_BITS = 13
 
 
 def approx_daily_users(purchases: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
@@ -40,13 +42,18 @@ def approx_segment_users(survey: DataFrame, purchases: DataFrame, rsd: float = D
     ).select("demo_band", "metric", "users", "purchases", "total_spend")
 
 
-def approx_product_buyers(purchases: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Estimated distinct buyers and exact purchase rows per product code."""
+def approx_product_buyers(purchases: DataFrame, bits: int = PRODUCT_SKETCH_BITS) -> DataFrame:
+    """Estimated distinct buyers and exact purchase rows per product code.
+
+    There are many products, most with few buyers; these sketches stay as
+    small as the buyers they have seen.
+    """
+    users = F.hll_sketch_estimate(F.hll_sketch_agg(ID, bits))
     code = "asin_isbn_product_code"
     return (
         purchases.where(F.col(code).isNotNull())
         .groupBy(code)
-        .agg(F.approx_count_distinct(ID, rsd).alias("users"), F.count(F.lit(1)).alias("purchases"))
+        .agg(F.coalesce(users, F.lit(0)).alias("users"), F.count(F.lit(1)).alias("purchases"))
     )
 
 

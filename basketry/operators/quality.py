@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,14 +69,19 @@ def profile(df: DataFrame) -> DataFrame:
     Each row is unpivoted into (column, value-as-string) pairs and reduced
     per pair map-side before the shuffle, so a column with few distinct
     values costs little whatever the row count. Strings compare exactly as
-    stored; decimals, dates and timestamps compare by value through their
-    canonical string form.
+    stored; decimals and dates compare by value through their canonical
+    string form, and timestamps as instants, whatever the session's time zone.
     """
     names = df.columns
+
+    def written(name: str) -> Column:
+        value = F.col(f"`{name}`")
+        return (F.unix_micros(value) if isinstance(df.schema[name].dataType, T.TimestampType) else value).cast("string")
+
     pairs = F.explode(
         F.array(
             *[
-                F.struct(F.lit(i).alias("pos"), F.col(f"`{c}`").cast("string").alias("value"))
+                F.struct(F.lit(i).alias("pos"), written(c).alias("value"))
                 for i, c in enumerate(names)
             ]
         )

@@ -46,17 +46,12 @@ def reduce_purchases(purchases: DataFrame, keys: Sequence[str] = ()) -> DataFram
 def attach_reduced(survey: DataFrame, reduced: DataFrame) -> DataFrame:
     """Survey rows left-joined to per-buyer reductions (survey preserved).
 
-    Planned as an inner join plus the survey rows whose ID no reduction
-    carries (an anti-join), which gives the same rows. A left outer join can
-    only broadcast the reductions and must stream the survey, so a survey
-    held in a few files would push every joined row through a few tasks;
-    the inner join streams the reductions with their own partitioning and
-    broadcasts the survey when its measured size allows. Only the survey
-    columns a report reads survive column pruning.
+    Merged after a shuffle on the buyer: purchases are scanned once, and a
+    survey held in a few files doesn't push every joined row through a few
+    tasks, as it would if the reductions were broadcast to it. A buyer with
+    many lines has been reduced to a few rows by then.
     """
-    matched = reduced.join(survey, ID, "inner")
-    unmatched = survey.join(reduced.select(ID), ID, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    return survey.join(reduced.hint("merge"), ID, "left")
 
 
 def unpivot_bands(df: DataFrame, dims: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:
@@ -132,30 +127,31 @@ def segment_categories(survey: DataFrame, purchases: DataFrame, dimensions: Mapp
     )
 
 
-def category_by_segment(detail: DataFrame, totals: DataFrame) -> DataFrame:
+def category_by_segment(
+    survey: DataFrame, purchases: DataFrame, dimensions: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Each segment's all-category totals beside its per-category measures.
 
-    A plain-equality left join: a NULL band matches nothing and gets NULL
-    ``base_*`` columns. Both inputs are aggregates whose size is bounded by
-    the number of distinct bands and categories; adaptive execution
-    broadcasts the totals at run time from their measured size.
+    Both levels are grouping sets of one aggregation, so purchases are
+    scanned once. The totals are then copied to the segment's category rows,
+    of which there are at most as many as categories. A NULL band has NULL
+    ``base_*`` columns.
     """
-    base = totals.select(
-        F.col("demo_band").alias("__band"),
-        F.col("metric").alias("__metric"),
-        F.col("users").alias("base_users"),
-        F.col("purchases").alias("base_purchases"),
-        F.col("total_spend").alias("base_total_spend"),
-    )
-    joined = detail.join(
-        base,
-        (detail["demo_band"] == base["__band"]) & (detail["metric"] == base["__metric"]),
-        "left",
-    )
-    return joined.select(
-        "demo_band", "category", "metric", "users", "purchases", "total_spend",
-        "base_users", "base_purchases", "base_total_spend",
+    joined = attach_reduced(survey, reduce_purchases(purchases, ("category",)))
+    long = unpivot_bands(joined, ensure_dimensions(dimensions), [ID, "category", ROWS, SPEND])
+    segment = ["metric", "demo_band"]
+    levels = long.groupingSets([[*segment, "category"], segment], *segment, "category").agg(
+        F.grouping("category").alias("__is_total"), *_segment_measures()
     )
+    is_total = F.col("__is_total") == 1
+
+    def total(measure: str) -> Column:
+        copied = F.max(F.when(is_total, F.col(measure))).over(Window.partitionBy(*segment))
+        return F.when(F.col("demo_band").isNotNull(), copied).alias(f"base_{measure}")
+
+    measures = ["users", "purchases", "total_spend"]
+    with_totals = levels.select("demo_band", "category", "metric", *measures, *map(total, measures), "__is_total")
+    return with_totals.where(~is_total).drop("__is_total")
 
 
 def segment_category_share(report: DataFrame) -> DataFrame:
@@ -192,31 +188,19 @@ def segment_category_penetration(report: DataFrame) -> DataFrame:
     )
 
 
-def segment_category_index(report: DataFrame, survey: DataFrame, purchases: DataFrame) -> DataFrame:
+def segment_category_index(report: DataFrame) -> DataFrame:
     """Category share within a segment against its share among all joined rows.
 
-    The overall shares come from one row per category (at most the number
-    of categories) and are attached by a join on the category, NULL
-    matching NULL.
+    Every joined row is in exactly one band of a metric, so the overall shares
+    are sums over the metric's bands in the report itself.
     """
-    reduced = reduce_purchases(purchases, ("category",))
-    joined = attach_reduced(survey, reduced)
-    per_category = joined.groupBy("category").agg(
-        F.sum(F.coalesce(F.col(ROWS), F.lit(1))).alias("__rows")
-    )
-    overall = per_category.select(
-        F.col("category").alias("__category"),
-        (F.col("__rows") / F.sum("__rows").over(Window.partitionBy())).alias("overall_share"),
-    )
-    with_overall = report.join(overall, report["category"].eqNullSafe(overall["__category"]), "left")
-    share = F.when(
-        F.col("base_purchases").isNotNull() & (F.col("base_purchases") != 0),
-        F.col("purchases").cast("double") / F.col("base_purchases"),
-    )
-    return with_overall.select(
+    in_category = F.sum("purchases").over(Window.partitionBy("metric", "category"))
+    overall = in_category / F.sum("purchases").over(Window.partitionBy("metric"))
+    share = F.when(F.col("base_purchases") != 0, F.col("purchases").cast("double") / F.col("base_purchases"))
+    return report.select(
         "demo_band", "category", "metric",
         share.alias("purchase_share"),
-        F.col("overall_share").cast("double").alias("overall_share"),
+        overall.cast("double").alias("overall_share"),
     ).withColumn("purchase_index", F.col("purchase_share") / F.col("overall_share"))
 
 

@@ -115,9 +115,7 @@ def run_segment_report_build(spark: SparkSession, data_dir: str, store_root: str
     raw_purchases, raw_survey = _checked_inputs(spark, data_dir)
     purchases = staging.stage_purchases(raw_purchases)
     survey = checked_survey(staging.stage_survey(raw_survey))
-    report = segments.category_by_segment(
-        segments.segment_categories(survey, purchases), segments.segment_totals(survey, purchases)
-    )
+    report = segments.category_by_segment(survey, purchases)
     store = TableSet(spark, store_root or default_store_root(spark, "segment_report"))
     commit = store.commit(
         replace={
@@ -155,7 +153,7 @@ def run_full_refresh(spark: SparkSession, data_dir: str, store_root: str | None
             "respondent_purchases": staging.respondent_purchases(dims_survey, purchases),
             "daily_activity": summaries.daily_activity(purchases),
             "category_by_year": summaries.category_by_year(purchases),
-            "category_by_segment": segments.category_by_segment(detail, totals),
+            "category_by_segment": segments.category_by_segment(dims_survey, purchases),
             "data_tests": quality.data_tests(purchases, survey),
         }
     )

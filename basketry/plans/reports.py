@@ -136,9 +136,7 @@ def segment_categories_report(spark, data_dir):
 def category_by_segment_report(spark, data_dir):
     survey = checked_staged_survey(spark, data_dir)
     purchases = staged_purchases(spark, data_dir)
-    return segments.category_by_segment(
-        segments.segment_categories(survey, purchases), segments.segment_totals(survey, purchases)
-    )
+    return segments.category_by_segment(survey, purchases)
 
 
 def segment_category_share_report(spark, data_dir):
@@ -150,11 +148,7 @@ def segment_category_penetration_report(spark, data_dir):
 
 
 def segment_category_index_report(spark, data_dir):
-    return segments.segment_category_index(
-        category_by_segment_report(spark, data_dir),
-        checked_staged_survey(spark, data_dir),
-        staged_purchases(spark, data_dir),
-    )
+    return segments.segment_category_index(category_by_segment_report(spark, data_dir))
 
 
 def segment_daily_activity_report(spark, data_dir):
@@ -258,10 +252,6 @@ def survey_missing_keys_report(spark, data_dir):
     return quality.null_violations(staged_survey(spark, data_dir))
 
 
-def data_tests_run_report(spark, data_dir):
-    return quality.data_tests(staged_purchases(spark, data_dir), staged_survey(spark, data_dir))
-
-
 def purchases_profile_report(spark, data_dir):
     return quality.profile(staged_purchases(spark, data_dir))
 

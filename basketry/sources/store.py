@@ -6,8 +6,8 @@ table. A :class:`TableSet` instead writes every run into fresh folders and
 then appends one small commit record naming them. Readers follow the newest
 record, so they see either the previous run's tables or the new run's,
 never a mix, and a run that stops before its record simply never becomes
-visible. Nothing is deleted; superseded folders can be expired by a
-separate housekeeping job.
+visible. Nothing is deleted: how long superseded folders are kept is left to
+the storage's own retention rules.
 
 Each record may carry a ``batch_id``. Incremental and streaming jobs use it
 to skip a batch that was already committed before a restart, which makes
@@ -204,7 +204,8 @@ class PendingCommit:
         The caller records which value folders the new version uses.
         """
         path = self._path(name)
-        df.write.partitionBy(column).parquet(path)
+        # A bucket's rows come together first, and large buckets are split, so files are few and even.
+        df.hint("rebalance", column).write.partitionBy(column).parquet(path)
         return path
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -216,7 +217,14 @@ class PendingCommit:
             self.tables[name] = (before if isinstance(before, list) else [before]) + [path]
 
     def publish(self, batch_id: int | None = None) -> Commit:
-        """Make every table written so far visible at once."""
+        """Make every table written so far visible at once.
+
+        Refused if another writer has published since this version was begun, as
+        its changes would be lost. Run the job again to build on them.
+        """
+        newest = self.table_set.latest()
+        if newest is not None and newest.version >= self.version:
+            raise RuntimeError(f"{self.table_set.root}: another writer has published version {newest.version}")
         record = [(self.version, batch_id, self.run, json.dumps(self.tables))]
         (
             self.table_set.spark.createDataFrame(record, _RECORD)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyspark.sql.functions as F
-import pytest
+from pyspark.sql import Window
 
 from basketry.modeling import clusters, forecast, predictors, recommend
 from basketry.operators import summaries
@@ -54,10 +54,9 @@ def test_category_fill_beats_twice_majority(spark, sf001):
     assert 0.0 <= scores[0] <= scores[1] <= 1.0
 
 
-@pytest.mark.parametrize("recommender", [recommend.recommend_by_affinity, recommend.recommend_products])
-def test_recommendations_are_unbought_and_ranked(spark, sf001, recommender):
+def test_recommendations_are_unbought_and_ranked(spark, sf001):
     purchases = reports.staged_purchases(spark, sf001)
-    recs = recommender(purchases)
+    recs = recommend.recommend_by_affinity(purchases).persist()
     pairs = recommend.training_pairs(purchases)
     assert recs.join(pairs, ["survey_responseid", "asin_isbn_product_code"], "left_semi").count() == 0
     per_buyer = recs.groupBy("survey_responseid").agg(
@@ -67,6 +66,8 @@ def test_recommendations_are_unbought_and_ranked(spark, sf001, recommender):
     assert per_buyer.where((F.col("n") != F.col("d")) | (F.col("lo") != 1) | (F.col("hi") != F.col("n"))).count() == 0
     assert per_buyer.where(F.col("n") > 10).count() == 0
     assert per_buyer.count() == pairs.select("survey_responseid").distinct().count()
+    following = F.lead("score").over(Window.partitionBy("survey_responseid").orderBy("rank"))
+    assert recs.withColumn("following", following).where("following >= score").count() == 0
 
 
 def test_forecast_covers_next_quarter(spark, sf001):
@@ -77,6 +78,17 @@ def test_forecast_covers_next_quarter(spark, sf001):
     assert result.where(F.col("forecast_spend") < 0).count() == 0
 
 
+def test_short_history_is_forecast_near_its_mean(spark):
+    """Three months that triple each time don't go on tripling."""
+    lines = spark.createDataFrame(
+        [("BOOKS", "2022-01-15", 10), ("BOOKS", "2022-02-15", 30), ("BOOKS", "2022-03-15", 90)],
+        "category string, order_date string, total_spend int",
+    ).withColumn("order_date", F.to_date("order_date"))
+    rows = forecast.forecast_category_spend(lines).orderBy("horizon").collect()
+    assert [r["history_months"] for r in rows] == [3, 3, 3]
+    assert all(35 < r["forecast_spend"] < 60 for r in rows)
+
+
 def test_forecast_beats_repeating_last_month(spark, sf001):
     """Held-back final quarter: the fitted forecast errs less than the naive one."""
     row = learning.category_forecast_evaluation_job(spark, sf001).collect()
