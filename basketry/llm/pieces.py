@@ -200,7 +200,8 @@ def decode_pieces(encoded: DataFrame, model_path: str | Path, ids: str | Column
 
     @F.arrow_udf(returnType="string")
     def decode(column: pa.Array) -> pa.Array:
-        processor = _model(model.value).processor
-        return pa.array([processor.decode(x.as_py() or []) for x in column], pa.string())
+        processor, numbers = _model(model.value).processor, column.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.array([processor.decode(x.tolist()) for x in np.split(numbers, ends)[:-1]], pa.string())
 
     return encoded.withColumn(into, decode(ids if isinstance(ids, Column) else F.col(ids)))
