@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketry.functions.measures import ID
 from basketry.operators.staging import STAGE_PURCHASES_SQL
 
 CODE = "asin_isbn_product_code"
+#: Cells of the largest matrix that counting category pairs holds at once.
+MATRIX_CELLS = 1 << 24
 
 
 def product_catalog(raw_lines: DataFrame) -> DataFrame:
@@ -133,61 +134,46 @@ def category_year_growth(purchases: DataFrame) -> DataFrame:
 def category_co_purchase(purchases: DataFrame) -> DataFrame:
     """Distinct buyers who bought from both categories, for every category pair.
 
-    Buyer-category pairs are deduplicated and hash-partitioned by buyer.
-    Each task then multiplies its buyer-by-category indicator matrix by its
-    own transpose in blocks of buyers (``X^T X``), so per-buyer category
-    pairs are never emitted as rows: a task sends at most one row per
-    category pair it saw, and a final sum combines the tasks. Work per task
-    grows with its rows times the categories it holds.
+    Each buyer becomes one row with the set of their categories. A task takes
+    these rows batch by batch and multiplies the batch's buyer-by-category
+    matrix by its own transpose, so a buyer's category pairs are never emitted
+    as rows: a batch sends at most one row per category pair it saw, and a
+    final sum combines them. Memory is bounded by ``MATRIX_CELLS``, however
+    many buyers or categories there are.
     """
-    pairs = (
+    baskets = (
         purchases.where(F.col(ID).isNotNull() & F.col("category").isNotNull())
-        .select(ID, "category")
-        .distinct()
-        .repartition(ID)
-    )
-    schema = T.StructType(
-        [
-            T.StructField("category_a", T.StringType()),
-            T.StructField("category_b", T.StringType()),
-            T.StructField("users", T.LongType()),
-        ]
+        .groupBy(ID)
+        .agg(F.collect_set("category").alias("categories"))
+        .select("categories")
     )
+    cells = MATRIX_CELLS
+
     # Defined here so it ships to Python workers by value.
-    def _co_occurrence_partition(batches):
-        """Sum of per-buyer category co-occurrence over one partition."""
+    def co_occurrence(batches):
+        """Buyers per category pair, summed within each batch."""
         import numpy as np
-        import pandas as pd
-
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        df = pd.concat(frames, ignore_index=True)
-        labels = np.array(sorted(df["category"].unique(), key=lambda s: s.encode("utf-8")), dtype=object)
-        index = {label: i for i, label in enumerate(labels)}
-        cat_idx = df["category"].map(index).to_numpy()
-        buyer_idx, _ = pd.factorize(df["survey_responseid"])
-        n_cat = len(labels)
-        gram = np.zeros((n_cat, n_cat), dtype=np.int64)
-        block = max(1, 2_000_000 // max(n_cat, 1))
-        order = np.argsort(buyer_idx, kind="stable")
-        buyer_sorted, cat_sorted = buyer_idx[order], cat_idx[order]
-        starts = np.arange(0, buyer_idx.max() + 1, block)
-        for start in starts:
-            lo, hi = np.searchsorted(buyer_sorted, [start, start + block])
-            if lo == hi:
-                continue
-            x = np.zeros((block, n_cat), dtype=np.float64)
-            x[buyer_sorted[lo:hi] - start, cat_sorted[lo:hi]] = 1.0
-            gram += np.rint(x.T @ x).astype(np.int64)
-        a, b = np.triu_indices(n_cat, k=1)
-        counts = gram[a, b]
-        keep = counts > 0
-        yield pd.DataFrame(
-            {"category_a": labels[a[keep]], "category_b": labels[b[keep]], "users": counts[keep]}
-        )
-
-    partial = pairs.mapInPandas(_co_occurrence_partition, schema)
+        import pyarrow as pa
+
+        for batch in batches:
+            sets = batch.column(0)
+            bought = sets.flatten().dictionary_encode()
+            order = np.array(sorted(range(len(bought.dictionary)), key=bought.dictionary.cast("binary").to_pylist().__getitem__), int)
+            labels, n = bought.dictionary.take(pa.array(order)), len(order)
+            category = np.argsort(order)[bought.indices.to_numpy()]
+            buyer = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+            side = max(1, cells // max(n, 1))
+            for start in range(0, len(sets), side):
+                low, high = np.searchsorted(buyer, [start, start + side])
+                held = np.zeros((min(side, len(sets) - start), n), np.float32)
+                held[buyer[low:high] - start, category[low:high]] = 1
+                for first in range(0, n, side):
+                    users = np.triu(held[:, first : first + side].T @ held, first + 1)
+                    a, b = np.nonzero(users)
+                    columns = [labels.take(pa.array(a + first)), labels.take(pa.array(b)), pa.array(users[a, b].astype(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, ["category_a", "category_b", "users"])
+
+    partial = baskets.mapInArrow(co_occurrence, "category_a string, category_b string, users long")
     return partial.groupBy("category_a", "category_b").agg(F.sum("users").alias("users"))
 
 

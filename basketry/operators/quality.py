@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from basketry.functions.columns import normalized_label
 from basketry.functions.measures import ID
-from basketry.operators.staging import STAGE_PURCHASES_SQL, STAGED_PURCHASE_COLUMNS
+from basketry.operators.staging import JOINED_PURCHASE_COLUMNS, STAGE_PURCHASES_SQL, STAGED_PURCHASE_COLUMNS
 from basketry.sources.schemas import PURCHASE_COLUMNS
 
 
@@ -63,7 +63,7 @@ def data_tests(purchases: DataFrame, survey: DataFrame, key: str = ID) -> DataFr
     )
 
 
-def profile(df: DataFrame) -> DataFrame:
+def profile(df: DataFrame, times: str | None = None) -> DataFrame:
     """Row, NULL and distinct non-NULL value counts for every column.
 
     Each row is unpivoted into (column, value-as-string) pairs and reduced
@@ -71,8 +71,10 @@ def profile(df: DataFrame) -> DataFrame:
     values costs little whatever the row count. Strings compare exactly as
     stored; decimals and dates compare by value through their canonical
     string form, and timestamps as instants, whatever the session's time zone.
+    Column ``times``, if named, says how many rows each row stands for.
     """
-    names = df.columns
+    names = [c for c in df.columns if c != times]
+    rows = F.lit(1) if times is None else F.col(times)
 
     def written(name: str) -> Column:
         value = F.col(f"`{name}`")
@@ -87,10 +89,9 @@ def profile(df: DataFrame) -> DataFrame:
         )
     )
     per_value = (
-        df.select(pairs.alias("p"))
-        .select("p.pos", "p.value")
-        .groupBy("pos", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
+        df.select(pairs.alias("p"), rows.alias("n"))
+        .groupBy("p.pos", "p.value")
+        .agg(F.sum("n").alias("n"))
     )
     per_column = per_value.groupBy("pos").agg(
         F.sum("n").alias("row_count"),
@@ -106,6 +107,24 @@ def profile(df: DataFrame) -> DataFrame:
     )
 
 
+def respondent_purchases_profile(survey: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The profile of the survey-purchase join, without building the join.
+
+    A survey row stands for as many joined rows as its buyer has lines, at
+    least one; a line for as many as there are survey rows with its ID. So the
+    wide survey columns are profiled per respondent and not per line.
+    """
+    lines = purchases.where(F.col(ID).isNotNull()).groupBy(F.col(ID).alias("__buyer")).agg(F.count(F.lit(1)).alias("__lines"))
+    answers = survey.join(lines, survey[ID] == lines["__buyer"], "left").drop("__buyer")
+    copies = survey.where(F.col(ID).isNotNull()).groupBy(F.col(ID).alias("__buyer")).agg(F.count(F.lit(1)).alias("__times"))
+    matched = purchases.join(copies, purchases[ID] == copies["__buyer"]).select(*JOINED_PURCHASE_COLUMNS, "__times")
+    # Respondents without lines have NULL in every purchase column.
+    nulls = [F.lit(None).cast(purchases.schema[c].dataType).alias(c) for c in JOINED_PURCHASE_COLUMNS]
+    unmatched = answers.where(F.col("__lines").isNull()).agg(F.count(F.lit(1)).alias("__times")).where("__times > 0")
+    weighted = answers.withColumn("__times", F.coalesce("__lines", F.lit(1))).drop("__lines")
+    return profile(weighted, "__times").unionByName(profile(matched.unionByName(unmatched.select(*nulls, "__times")), "__times"))
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Complete rows occurring two or more times (NULL equal to NULL), with counts."""
     cols = [F.col(f"`{c}`") for c in df.columns]

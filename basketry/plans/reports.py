@@ -261,7 +261,7 @@ def survey_profile_report(spark, data_dir):
 
 
 def respondent_purchases_profile_report(spark, data_dir):
-    return quality.profile(respondent_purchases_report(spark, data_dir))
+    return quality.respondent_purchases_profile(checked_staged_survey(spark, data_dir), staged_purchases(spark, data_dir))
 
 
 def duplicate_purchase_rows_report(spark, data_dir):

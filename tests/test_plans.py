@@ -17,9 +17,11 @@ from basketry.sources.store import TableSet
         reports.category_by_segment_report,
         reports.segment_category_index_report,
         reports.segment_crosstab_report,
+        reports.respondent_summary_snapshots_report,
+        reports.category_co_purchase_report,
     ],
 )
-def test_segment_reports_scan_purchases_once(spark, sf001, report):
+def test_reports_scan_purchases_once(spark, sf001, report):
     plan = report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "purchase_lines" in line]
     assert len(scans) == 1

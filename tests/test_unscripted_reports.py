@@ -61,12 +61,22 @@ def test_survey_profile_brute_force(spark, data_dir):
 def test_respondent_purchases_profile_matches_duckdb(spark, data_dir):
     from basketry.operators.staging import RESPONDENT_PURCHASES_SQL
 
-    joined = duck_views(data_dir).sql(RESPONDENT_PURCHASES_SQL).df()
-    result = reports.respondent_purchases_profile_report(spark, data_dir)
-    got = {r["column_name"]: (r["row_count"], r["null_count"]) for r in result.collect()}
-    assert list(got) == list(joined.columns) or set(got) == set(joined.columns)
-    for c in joined.columns:
-        assert got[c] == (len(joined), int(joined[c].isna().sum())), c
+    views = duck_views(data_dir)
+    columns = views.sql(RESPONDENT_PURCHASES_SQL).columns
+    counts = ", ".join(f'count(*) - count("{c}"), count(DISTINCT "{c}")' for c in columns)
+    total, *counted = views.sql(f"SELECT count(*), {counts} FROM ({RESPONDENT_PURCHASES_SQL})").fetchall()[0]
+    expected = [(c, total, counted[2 * i], counted[2 * i + 1]) for i, c in enumerate(columns)]
+    assert normalize_rows(reports.respondent_purchases_profile_report(spark, data_dir).collect()) == normalize_rows(expected)
+
+
+def test_schema_drift_reports_missing_columns(spark, data_dir):
+    from basketry.operators.quality import schema_drift
+
+    lines, survey = reports.raw_lines(spark, data_dir), reports.staged_survey(spark, data_dir)
+    codebook = spark.createDataFrame([("q_never_asked",)], "column_name string")
+    rows = schema_drift(spark, lines.drop("Title"), survey.select("survey_responseid"), codebook).collect()
+    missing = {(r["table_name"], r["column_name"]) for r in rows if r["status"] == "missing"}
+    assert missing == {("purchase_lines", "Title"), ("survey_responses", "q_never_asked")}
 
 
 def test_schema_drift_reports_nothing_on_matching_tables(spark, data_dir):
