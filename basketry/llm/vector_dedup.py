@@ -3,8 +3,8 @@
 Every vector keeps a list of its nearest neighbours, at first those that fall on the same
 side of random planes. In each round the neighbours of a vector are compared with each
 other, as neighbours of neighbours tend to be neighbours, and better ones replace worse.
-Similar vectors are then linked. A list full of similar vectors can't hold all of them,
-so it is enlarged to everything its links reach, which is compared in blocks.
+Lists steer the search only: whatever similar vectors meet on the way are joined, also if
+their lists are full of others. What is joined is then compared in blocks to count all links.
 """
 
 from __future__ import annotations
@@ -41,11 +41,29 @@ def unit_rows(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def first_reached(near: np.ndarray) -> np.ndarray:
+    """The first row that each row of a symmetric matrix of links leads to."""
+    first = np.arange(len(near))
+    linked = np.flatnonzero(near.any(1))
+    near = near[np.ix_(linked, linked)]
+    own = np.arange(len(linked))
+    while len(linked):
+        least = np.minimum(own, np.where(near, own, len(own)).min(1))
+        np.minimum.at(least, own, least.copy())  # so that whole groups move at once
+        least = least[least]
+        if (least == own).all():
+            break
+        own = least
+    first[linked] = linked[own]
+    return first
+
+
 def compare_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Better neighbours within each group of (group, id, vector, worst), sorted by group.
 
     ``worst`` is the least cosine in the vector's list. Each vector also meets the one with
-    the smallest id among those similar to it, so that similar vectors hang together.
+    the smallest id among those similar to it. Rows without a cosine join each vector to one
+    that all links within the group lead to, so that no link is lost with a full list.
     """
     for table, groups in whole_groups(batches):
         ids, worst = table["id"].to_numpy(), table["worst"].to_numpy()
@@ -63,7 +81,11 @@ def compare_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             good[:, -1] = values[:, -1] >= COSINE
             a, b = np.nonzero(good)
             found.append((own[a], own[picked[a, b]], values[a, b]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["a", "b", "cosine"])
+            reached = first_reached(cosines >= COSINE)
+            joined = np.flatnonzero(reached != np.arange(j - i))
+            found.append((own[joined], own[reached[joined]], np.full(len(joined), np.nan)))
+        a, b, cosine = (np.concatenate(x) for x in zip(*found, strict=True))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(cosine, from_pandas=True)], ["a", "b", "cosine"])
 
 
 def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,14 +106,17 @@ def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class NeighbourGraph(NamedTuple):
-    """The vectors (id, vector) and the lists found so far (a, b, cosine)."""
+    """The vectors (id, vector) and what was found so far (a, b, cosine, joined).
+
+    Rows with a cosine are the lists of neighbours. Those that are ``joined`` belong to one component.
+    """
 
     vectors: DataFrame
     lists: DataFrame
 
     def improve(self, groups: DataFrame) -> NeighbourGraph:
         """Compare the members of each group of (group, id), in parts if it is large."""
-        worst = self.lists.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("n"), F.min("cosine").alias("worst"))
+        worst = self.lists.groupBy(F.col("a").alias("id")).agg(F.count("cosine").alias("n"), F.min("cosine").alias("worst"))
         worst = worst.select("id", F.when(F.col("n") >= NEIGHBOURS, F.col("worst")).alias("worst"))
         sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / MOST_TOGETHER).alias("parts"))
         large = sizes.where("parts > 1")
@@ -99,17 +124,19 @@ class NeighbourGraph(NamedTuple):
         dealt = groups.join(large, "group", "left").select(F.xxhash64("group", part).alias("group"), "id")
         known = self.vectors.join(worst, "id", "left").withColumn("worst", F.coalesce("worst", F.lit(-1.0)))
         rows = dealt.join(known, "id").select("group", "id", "vector", "worst").repartition("group").sortWithinPartitions("group")
-        every = self.lists.unionByName(rows.mapInArrow(compare_lists, FOUND)).groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+        found = rows.mapInArrow(compare_lists, FOUND).withColumn("joined", F.col("cosine").isNull())
+        every = self.lists.unionByName(found).groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.max("joined").alias("joined"))
         mine = Window.partitionBy("a")
         ranked = every.withColumns(
-            {"place": F.row_number().over(mine.orderBy(F.col("cosine").desc(), "b")), "hub": F.min(F.when(F.col("cosine") >= COSINE, F.col("b"))).over(mine)}
+            {"place": F.row_number().over(mine.orderBy(F.col("cosine").desc_nulls_last(), "b")), "hub": F.min(F.when(F.col("cosine") >= COSINE, F.col("b"))).over(mine)}
         )
-        return self._replace(lists=ranked.where((F.col("place") <= NEIGHBOURS) | (F.col("b") == F.col("hub"))).select("a", "b", "cosine").checkpoint())
+        listed = F.when((F.col("place") <= NEIGHBOURS) | (F.col("b") == F.col("hub")), F.col("cosine")).alias("cosine")
+        return self._replace(lists=ranked.select("a", "b", listed, "joined").where("joined or cosine is not null").checkpoint())
 
     def descend(self) -> NeighbourGraph:
         """One round: every vector brings together itself, its neighbours and those it is a neighbour of."""
         ends = F.array(F.struct(F.col("a").alias("group"), F.col("b").alias("id")), F.struct(F.col("b").alias("group"), F.col("a").alias("id")), F.struct(F.col("a").alias("group"), F.col("a").alias("id")))
-        return self.improve(self.lists.select(F.explode(ends).alias("x")).select("x.*").distinct())
+        return self.improve(self.lists.where("cosine is not null").select(F.explode(ends).alias("x")).select("x.*").distinct())
 
 
 def planes_apart(vectors: DataFrame, count: int) -> DataFrame:
@@ -168,12 +195,12 @@ def link_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
     rows = embeddings.groupBy(F.col(key).cast("long").alias("id")).agg(F.max(vector).alias("vector"))
     usable = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     vectors = rows.where(F.col("id").isNotNull() & usable).checkpoint()
-    none = vectors.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0.0).alias("cosine")).limit(0)
+    none = vectors.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0.0).alias("cosine"), F.lit(False).alias("joined")).limit(0)
     graph = NeighbourGraph(vectors, none).improve(planes_apart(vectors, vectors.count()))
     for done in range(MOST_ROUNDS):
         graph = graph.descend()
         if done + 1 >= ROUNDS:
-            components = connected_components(graph.lists.where(F.col("cosine") >= COSINE).select("a", "b"))
+            components = connected_components(graph.lists.where("joined").select("a", "b"))
             if measure_recall(vectors, components) >= LEAST_RECALL:
                 break
 

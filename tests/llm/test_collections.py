@@ -74,6 +74,13 @@ def test_linked_vectors(spark):
     assert [found[i].n_links for i in range(9000, 9007)] == [0, 0, 0, 0, 1, 1, 0]
 
 
+def test_a_group_between_two_others_joins_them(spark):
+    angles = np.radians(np.repeat([0, 30, 15], 10))
+    rows = [(i, [float(np.cos(x)), float(np.sin(x))]) for i, x in enumerate(angles)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (19 if i < 20 else 29, 0) for i in range(30)}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice(["a", "b", "c", "d", None]), " ".join(["w"] * rng.choice([0, 3, 50, 400]))) for i in range(600)]
