@@ -28,8 +28,10 @@ CELLINGS, CELL_SIZE = 6, 128
 #: Vectors that are compared with each other at once; larger groups are dealt into parts.
 MOST_TOGETHER = 512
 BLOCK = 1024
-#: Vectors whose links are looked up among all vectors to measure recall.
-AUDITED, LEAST_RECALL, MOST_ROUNDS = 256, 0.99, 8
+#: Vectors whose links are looked up among all vectors to measure recall, and how many of them must have links.
+AUDITED, LEAST_LINKED = 4096, 100
+#: If recall is less after the last round, all vectors are compared with each other.
+LEAST_RECALL, MOST_ROUNDS = 0.99, 8
 FOUND = "a long, b long, cosine double"
 
 
@@ -88,6 +90,15 @@ def compare_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(cosine, from_pandas=True)], ["a", "b", "cosine"])
 
 
+def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One edge for each vector to what links within its group (group, id, vector, is_left) lead to, sorted by group."""
+    for table, groups in whole_groups(batches):
+        ids, vectors = table["id"].to_numpy(), table["vector"].combine_chunks()
+        for i, j in groups:
+            rows, own = unit_rows(vectors[i:j]), ids[i:j]
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(own[first_reached(rows @ rows.T >= COSINE)])], ["a", "b"])
+
+
 def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the two blocks of each group of (group, id, vector, is_left), sorted by group."""
     for table, groups in whole_groups(batches):
@@ -114,13 +125,13 @@ class NeighbourGraph(NamedTuple):
     vectors: DataFrame
     lists: DataFrame
 
-    def improve(self, groups: DataFrame) -> NeighbourGraph:
-        """Compare the members of each group of (group, id), in parts if it is large."""
+    def improve(self, groups: DataFrame, turn: int = 0) -> NeighbourGraph:
+        """Compare the members of each group of (group, id), in parts if it is large; each turn has its own parts."""
         worst = self.lists.groupBy(F.col("a").alias("id")).agg(F.count("cosine").alias("n"), F.min("cosine").alias("worst"))
         worst = worst.select("id", F.when(F.col("n") >= NEIGHBOURS, F.col("worst")).alias("worst"))
         sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / MOST_TOGETHER).alias("parts"))
         large = sizes.where("parts > 1")
-        part = F.pmod(F.xxhash64("id", "group"), F.coalesce("parts", F.lit(1)))
+        part = F.pmod(F.xxhash64("id", "group", F.lit(turn)), F.coalesce("parts", F.lit(1)))
         dealt = groups.join(large, "group", "left").select(F.xxhash64("group", part).alias("group"), "id")
         known = self.vectors.join(worst, "id", "left").withColumn("worst", F.coalesce("worst", F.lit(-1.0)))
         rows = dealt.join(known, "id").select("group", "id", "vector", "worst").repartition("group").sortWithinPartitions("group")
@@ -133,14 +144,14 @@ class NeighbourGraph(NamedTuple):
         listed = F.when((F.col("place") <= NEIGHBOURS) | (F.col("b") == F.col("hub")), F.col("cosine")).alias("cosine")
         return self._replace(lists=ranked.select("a", "b", listed, "joined").where("joined or cosine is not null").checkpoint())
 
-    def descend(self) -> NeighbourGraph:
-        """One round: every vector brings together itself, its neighbours and those it is a neighbour of."""
+    def neighbourhoods(self) -> DataFrame:
+        """Groups (group, id) of every vector, its neighbours and those it is a neighbour of."""
         ends = F.array(F.struct(F.col("a").alias("group"), F.col("b").alias("id")), F.struct(F.col("b").alias("group"), F.col("a").alias("id")), F.struct(F.col("a").alias("group"), F.col("a").alias("id")))
-        return self.improve(self.lists.where("cosine is not null").select(F.explode(ends).alias("x")).select("x.*").distinct())
+        return self.lists.where("cosine is not null").select(F.explode(ends).alias("x")).select("x.*").distinct()
 
 
-def planes_apart(vectors: DataFrame, count: int) -> DataFrame:
-    """Groups of vectors on the same sides of random planes: (group, id), several for each vector."""
+def planes_apart(vectors: DataFrame, count: int, turn: int = 0) -> DataFrame:
+    """Groups of vectors on the same sides of random planes: (group, id), several for each vector. Each turn has its own planes."""
     bits = max(1, round(np.log2(max(1, count) / CELL_SIZE)))
 
     @F.arrow_udf(returnType="array<long>")
@@ -149,38 +160,63 @@ def planes_apart(vectors: DataFrame, count: int) -> DataFrame:
         found = np.zeros((len(column), CELLINGS), np.int64)
         for length in np.unique(lengths):
             own = np.flatnonzero(lengths == length)
-            planes = np.random.default_rng(length).standard_normal((length, CELLINGS * bits))
+            planes = np.random.default_rng([length, turn]).standard_normal((length, CELLINGS * bits))
             sides = unit_rows(column.take(pa.array(own))) @ planes > 0
             found[own] = sides.reshape(len(own), CELLINGS, bits) @ (1 << np.arange(bits))
         return pa.array(found.tolist(), pa.list_(pa.int64()))
 
     placed = vectors.select("id", F.size("vector").alias("length"), F.posexplode(cells("vector")).alias("celling", "cell"))
-    return placed.select(F.xxhash64("length", "celling", "cell").alias("group"), "id")
+    return placed.select(F.xxhash64("length", "celling", "cell", F.lit(turn)).alias("group"), "id")
+
+
+def in_blocks(members: DataFrame, vectors: DataFrame) -> DataFrame:
+    """All pairs of blocks of each component's members (node, component): (group, id, vector, is_left), sorted by group."""
+    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    pairs = placed.select("component", F.col("node").alias("id"), "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    group = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("group")
+    dealt = pairs.select(group, "id", (F.col("block") <= F.col("other")).alias("is_left")).join(vectors, "id")
+    return dealt.select("group", "id", "vector", "is_left").repartition("group").sortWithinPartitions("group")
+
+
+def compare_all(vectors: DataFrame) -> DataFrame:
+    """The components of all links, by comparing all vectors of one length with each other."""
+    members = vectors.select(F.col("id").alias("node"), F.size("vector").alias("component"))
+    return connected_components(in_blocks(members, vectors).mapInArrow(join_blocks, "a long, b long"))
+
 
+def measure_recall(vectors: DataFrame, components: DataFrame, count: int) -> float:
+    """Share of a vector's links that lie within its component, on average over a sample of those with links.
 
-def measure_recall(vectors: DataFrame, components: DataFrame) -> float:
-    """Share of the links of some vectors that lie within a component, by comparing these with all vectors."""
-    asked = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).collect()
-    queries = vectors.sparkSession.sparkContext.broadcast([(row.id, np.array(row.vector, np.float64)) for row in asked])
+    The sample is compared with all of the ``count`` vectors. Each vector weighs the same, so
+    that large groups don't hide small ones. 0 if too few have links to tell.
+    """
+    placed = vectors.join(components.withColumnRenamed("node", "id"), "id", "left").select("id", "vector", F.coalesce("component", "id").alias("component"))
+    asked = placed.orderBy(F.xxhash64("id"), "id").limit(AUDITED).collect()
+    queries = vectors.sparkSession.sparkContext.broadcast([(row.id, row.component, np.array(row.vector, np.float64)) for row in asked])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths, a, b = np.diff(batch.column(1).offsets.to_numpy()), [], []
+            ids, components, lengths = batch.column(0).to_numpy(), batch.column(2).to_numpy(), np.diff(batch.column(1).offsets.to_numpy())
             for length in np.unique(lengths):
-                own = np.flatnonzero(lengths == length)
-                same = [(i, v / np.linalg.norm(v)) for i, v in queries.value if len(v) == length]
-                if same:
-                    near = unit_rows(batch.column(1).take(pa.array(own))) @ np.array([v for _, v in same]).T >= COSINE
-                    x, y = np.nonzero(near)
-                    a += batch.column(0).to_numpy()[own[x]].tolist()
-                    b += [same[i][0] for i in y]
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    links = vectors.mapInArrow(look_up, "a long, b long").where("a <> b")
-    of = {x: components.select(F.col("node").alias(x), F.col("component").alias(f"{x}_component")) for x in "ab"}
-    placed = links.join(of["a"], "a", "left").join(of["b"], "b", "left")
-    found = placed.agg(F.avg(F.coalesce(F.col("a_component") == F.col("b_component"), F.lit(False)).cast("double"))).first()[0]
-    return 1.0 if found is None else found
+                same = [(i, c, v / np.linalg.norm(v)) for i, c, v in queries.value if len(v) == length]
+                if not same:
+                    continue
+                names, sought, own = np.array([x[0] for x in same]), np.array([x[2] for x in same]).T, np.flatnonzero(lengths == length)
+                linked, found = np.zeros((2, len(same)), np.int64)
+                for part in np.split(own, range(BLOCK, len(own), BLOCK)):
+                    near = unit_rows(batch.column(1).take(pa.array(part))) @ sought >= COSINE
+                    near &= ids[part][:, None] != names
+                    linked += near.sum(0)
+                    found += (near & (components[part][:, None] == np.array([x[1] for x in same]))).sum(0)
+                some = linked > 0
+                yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (names, linked, found)], ["id", "linked", "found"])
+
+    links = placed.mapInArrow(look_up, "id long, linked long, found long").groupBy("id").agg((F.sum("found") / F.sum("linked")).alias("found"))
+    linked, found = links.agg(F.count("*"), F.avg("found")).first()
+    if linked < LEAST_LINKED and count > AUDITED:
+        return 0.0
+    return found if linked else 1.0
 
 
 def link_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -196,21 +232,19 @@ def link_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
     usable = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     vectors = rows.where(F.col("id").isNotNull() & usable).checkpoint()
     none = vectors.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0.0).alias("cosine"), F.lit(False).alias("joined")).limit(0)
-    graph = NeighbourGraph(vectors, none).improve(planes_apart(vectors, vectors.count()))
-    for done in range(MOST_ROUNDS):
-        graph = graph.descend()
-        if done + 1 >= ROUNDS:
+    count = vectors.count()
+    graph = NeighbourGraph(vectors, none).improve(planes_apart(vectors, count))
+    for turn in range(1, MOST_ROUNDS + 1):
+        groups = graph.neighbourhoods()
+        graph = graph.improve(groups if turn <= ROUNDS else groups.unionByName(planes_apart(vectors, count, turn)), turn)
+        if turn >= ROUNDS:
             components = connected_components(graph.lists.where("joined").select("a", "b"))
-            if measure_recall(vectors, components) >= LEAST_RECALL:
+            if measure_recall(vectors, components, count) >= LEAST_RECALL:
                 break
+    else:
+        components = compare_all(vectors)
 
-    blocks = components.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = components.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    pairs = placed.select("component", F.col("node").alias("id"), "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    group = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("group")
-    dealt = pairs.select(group, "id", (F.col("block") <= F.col("other")).alias("is_left")).join(vectors, "id")
-    dealt = dealt.select("group", "id", "vector", "is_left").repartition("group").sortWithinPartitions("group")
-    counted = dealt.mapInArrow(count_links, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
+    counted = in_blocks(components, vectors).mapInArrow(count_links, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
     linked = counted.join(components.withColumnRenamed("node", "id"), "id")
     return rows.select("id").join(linked, "id", "left").select(
         F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component_id")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.llm import vector_dedup
 from basketry.llm.components import connected_components
 from basketry.llm.fingerprints import count_near, fingerprint_texts
 from basketry.llm.mixing import mix_sources
@@ -81,6 +82,19 @@ def test_a_group_between_two_others_joins_them(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (19 if i < 20 else 29, 0) for i in range(30)}
 
 
+def test_lost_pairs_show_beside_a_large_group_and_are_found_in_the_end(spark, monkeypatch):
+    places = [0] * 300 + [i for i in range(1, 51) for _ in "ab"]
+    rows = [(i, np.eye(51)[place].tolist()) for i, place in enumerate(places)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>").checkpoint()
+    large = spark.range(300).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("component"))
+    assert vector_dedup.measure_recall(vectors, large, 400) == pytest.approx(0.75)
+    # A search in which no vectors ever meet.
+    monkeypatch.setattr(vector_dedup, "planes_apart", lambda vectors, *_: vectors.select(F.col("id").alias("group"), "id"))
+    monkeypatch.setattr(vector_dedup, "MOST_ROUNDS", 2)
+    found = {r.id: (r.n_links, r.component_id) for r in link_vectors(vectors, "id", "vector").collect()}
+    assert found == {i: (299, 0) if i < 300 else (1, i - i % 2) for i in range(400)}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice(["a", "b", "c", "d", None]), " ".join(["w"] * rng.choice([0, 3, 50, 400]))) for i in range(600)]
