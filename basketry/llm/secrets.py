@@ -43,9 +43,20 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
-#: Private key blocks, and tokens that code hosts and chat services mark by a prefix.
+#: What stands between the lines of a key, also where it is quoted in code.
+BREAK = r"""(?:[\s"',;>#]|\+(?=\s)|\\[nrt]?)++"""
+#: A private key from its first line to its last. If that is missing, its headers and all lines of base64 belong to it.
+PRIVATE_KEY = Rule(
+    "private_key",
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"|(?:{BREAK}[A-Za-z-]++:[^\r\n\\]*+)*+(?:{BREAK}[A-Za-z0-9+/=]{{16,}}+)++"
+    rf"""(?:{BREAK}[A-Za-z0-9+/=]++(?=[\x20\t"',;]*+(?:[\r\n\\]|\Z)))?+)?+""",
+    version=2,
+)
+#: Private keys, and tokens that code hosts and chat services mark by a prefix.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    PRIVATE_KEY,
     Rule("host_token", r"gh[opsru]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
@@ -133,6 +144,7 @@ def redact(files: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES
         pieces = F.transform(cut_at_matches(F.col(text), rule), piece)
         return F.when(F.col(text).rlike(rule.pattern), F.array_join(pieces, "")).otherwise(F.col(text))
 
-    for rule in rules:
+    # Private keys go first: another rule could mask part of the line that they are known by.
+    for rule in sorted(rules, key=lambda rule: rule.name != PRIVATE_KEY.name):
         files = files.withColumn(text, masked(rule))
     return files
