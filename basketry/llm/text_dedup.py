@@ -3,7 +3,7 @@
 A document's shingles are its runs of five words, weighted by how often they occur in it
 and how rare they are among all documents. Improved consistent weighted sampling draws
 samples that two documents share with the probability of their weighted Jaccard
-similarity. Documents that agree in a band of samples are compared exactly.
+similarity, and a second set of samples does so for the plain one. Documents that agree in a band of samples are compared exactly.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ SIMILARITY = 0.8
 #: A pair at the least similarity shares a band of four samples with probability 0.998.
 BANDS, BAND_SAMPLES = 12, 4
 SAMPLES = BANDS * BAND_SAMPLES
+#: Sets of samples: by weight, and with all shingles alike.
+SETS = 2
 #: How rare a shingle is, is counted for this many groups of shingles, so that the table's size is fixed.
 RARITY_BUCKETS = 1 << 16
 #: Random numbers of the sampling are drawn from a table of this size.
 POOL = 1 << 16
-#: Pairs that share fewer samples are 3.5 standard deviations below the least similarity.
+#: Pairs that share fewer samples of a set are 3.5 standard deviations below the least similarity.
 LEAST_SHARED = round(SAMPLES * (SIMILARITY - 3.5 * (SIMILARITY * (1 - SIMILARITY) / SAMPLES) ** 0.5))
 #: Larger sets of candidates are compared in parts, each pair of parts in a task of its own.
 MOST_TOGETHER = 20_000
@@ -110,19 +112,24 @@ def _random() -> tuple[np.ndarray, ...]:
 
 
 def sample(starts: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Consistent weighted samples of each text, whose shingles begin at ``starts``: one row per text."""
+    """Consistent weighted samples of each text, whose shingles begin at ``starts``: one row per text, first those by weight, then the plain ones."""
     r_pool, c_pool, beta_pool, factors = _random()
+    plain_pool = c_pool - r_pool * (1 - beta_pool)  # the value of a shingle of weight 1
     logs = np.log(weights)
-    drawn = np.empty((len(starts), SAMPLES), np.uint32)
+    drawn = np.empty((len(starts), SETS * SAMPLES), np.uint32)
+
+    def least(value: np.ndarray, name: np.ndarray) -> np.ndarray:
+        """The name with the least value. Shifted to be positive, floats are ordered as their bits are."""
+        order = np.maximum(value + np.float32(512), np.float32(0)).view(np.uint32).astype(np.uint64) << np.uint64(32)
+        return np.minimum.reduceat(order | name, starts)
+
     for i, factor in enumerate(factors):
         at = (ids * factor) >> np.uint32(16)
         r, beta = r_pool[at], beta_pool[at]
         level = np.floor(logs / r + beta)
         value = c_pool[at] - r * (level - beta + 1)
-        # The least value wins. Shifted to be positive, floats are ordered as their bits are.
-        name = ids ^ level.astype(np.int32).view(np.uint32) * np.uint32(0x85EBCA6B)
-        order = np.maximum(value + np.float32(512), np.float32(0)).view(np.uint32).astype(np.uint64) << np.uint64(32)
-        drawn[:, i] = np.minimum.reduceat(order | name, starts)
+        drawn[:, i] = least(value, ids ^ level.astype(np.int32).view(np.uint32) * np.uint32(0x85EBCA6B))
+        drawn[:, SAMPLES + i] = least(plain_pool[at], ids)
     return drawn
 
 
@@ -141,7 +148,7 @@ def similar_pairs(keys: np.ndarray, samples: np.ndarray, ids: list[np.ndarray],
     count = len(keys)
     sums, sizes = np.array([w.sum() for w in weights]), np.array([len(w) for w in weights])
 
-    def least(union: float) -> float:
+    def least(union: float | np.ndarray) -> float | np.ndarray:
         return SIMILARITY * union * (1 - 1e-6)
 
     names, places = np.unique(np.concatenate(ids), return_inverse=True)
@@ -157,8 +164,9 @@ def similar_pairs(keys: np.ndarray, samples: np.ndarray, ids: list[np.ndarray],
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             one = queue.pop(0)
-            near = (samples[left] == samples[one]).sum(1) >= LEAST_SHARED
-            near &= np.minimum(sizes[left], sizes[one]) >= SIMILARITY / 2 * np.maximum(sizes[left], sizes[one])
+            near = ((samples[left] == samples[one]).reshape(-1, SETS, SAMPLES).sum(2) >= LEAST_SHARED).any(1)
+            # Neither similarity can be more than the smaller total's share of the larger.
+            near &= np.any([np.minimum(x[left], x[one]) >= least(np.maximum(x[left], x[one])) for x in (sums, sizes)], axis=0)
             own[places[one]] = weights[one]
             for i in np.flatnonzero(near):
                 other = left[i]
@@ -176,7 +184,7 @@ def link_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Links within each set of candidates (set, key, samples, ids, weights), sorted by set."""
     for table, groups in whole_groups(batches):
         keys = table["key"].to_numpy()
-        samples = np.frombuffer(b"".join(table["samples"].to_pylist()), np.uint32).reshape(-1, SAMPLES)
+        samples = np.frombuffer(b"".join(table["samples"].to_pylist()), np.uint32).reshape(-1, SETS * SAMPLES)
         ids = [np.frombuffer(x, np.uint32) for x in table["ids"].to_pylist()]
         weights = [np.frombuffer(x, np.float32) for x in table["weights"].to_pylist()]
         found = [x for i, j in groups for x in similar_pairs(keys[i:j], samples[i:j], ids[i:j], weights[i:j])]
@@ -224,7 +232,7 @@ def find_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     different = drawn.groupBy("digest").agg(F.min("key").alias("key"), F.first("samples").alias("samples")).where("key is not null")
 
     width = 4 * BAND_SAMPLES
-    bands = F.array(*(F.xxhash64(F.lit(i), F.substring("samples", 1 + width * i, width)) for i in range(BANDS)))
+    bands = F.array(*(F.xxhash64(F.lit(i), F.substring("samples", 1 + width * i, width)) for i in range(SETS * BANDS)))
     banded = different.where("samples is not null").select("key", F.explode(bands).alias("band"))
     # Bands that bring the same documents together need one comparison.
     full = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.xxhash64("key").cast("decimal(20,0)")).alias("members")).where("n > 1")

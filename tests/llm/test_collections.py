@@ -59,6 +59,13 @@ def test_near_duplicate_texts(spark):
     assert find_near_duplicates(table.limit(0)).count() == 0
 
 
+def test_texts_that_repeat_a_part_are_near_duplicates(spark):
+    texts = [[f"w{i}x{j}" for j in range(500)] for i in range(60)]
+    rows = [(2 * i + k, " ".join(text + text[:100] * 20 * k)) for i, text in enumerate(texts) for k in (0, 1)]
+    found = find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_linked_vectors(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((60, 24))
