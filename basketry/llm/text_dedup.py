@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,11 @@ BANDS, BAND_SAMPLES = 12, 4
 SAMPLES = BANDS * BAND_SAMPLES
 #: Sets of samples: by weight, and with all shingles alike.
 SETS = 2
-#: How rare a shingle is, is counted for this many groups of shingles, so that the table's size is fixed.
-RARITY_BUCKETS = 1 << 16
+#: Shingles in a smaller share of all texts weigh as much as those in one text. So at most a thousand
+#: times as many shingles as an average text has are kept with a weight of their own.
+COMMON_SHARE = 0.001
+#: Number of texts from which on a shingle in a single one has the full weight of 2.
+FULL_WEIGHT_TEXTS = 1 << 16
 #: Random numbers of the sampling are drawn from a table of this size.
 POOL = 1 << 16
 #: Pairs that share fewer samples of a set are 3.5 standard deviations below the least similarity.
@@ -77,29 +81,46 @@ def shingle_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32), counts
 
 
+class Rarity(NamedTuple):
+    """Weights of the shingles that are common, by their hashes in order, and the weight of all others."""
+
+    common: np.ndarray
+    weights: np.ndarray
+    rare: np.float32
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        if not len(self.common):
+            return np.full(len(ids), self.rare)
+        at = np.minimum(np.searchsorted(self.common, ids), len(self.common) - 1)
+        return np.where(self.common[at] == ids, self.weights[at], self.rare)
+
+
 def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of a partition the shingles of each bucket occur; bucket -1 counts the texts."""
-    total, texts = np.zeros(RARITY_BUCKETS, np.int64), 0
+    """In how many texts of a block each shingle occurs."""
     for batch in batches:
         for block in text_blocks(batch.column(0)):
-            texts += len(block)
-            total += np.bincount(shingle_texts(block)[1] % RARITY_BUCKETS, minlength=RARITY_BUCKETS)
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, seen), pa.int32()), pa.array(np.append(texts, total[seen]))], ["bucket", "n"])
+            ids, counts = np.unique(shingle_texts(block)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int32)), pa.array(counts)], ["id", "n"])
+
+
+def fit_rarity(documents: DataFrame, text: str = "text") -> Rarity:
+    """Weights of shingles, from 1 for those in all documents to 2, by counts over all documents."""
+    total = documents.count()
+    counted = documents.select(text).mapInArrow(count_shingles, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    rows = counted.where(F.col("n") >= max(2, COMMON_SHARE * total)).toArrow()
+    common, counts = rows["id"].to_numpy().view(np.uint32), rows["n"].to_numpy()
+    order = np.argsort(common)
 
+    def weight(count: np.ndarray | int) -> np.ndarray:
+        return np.float32(1 + np.log1p(total / count) / np.log1p(max(total, FULL_WEIGHT_TEXTS)))
 
-def fit_rarity(documents: DataFrame, text: str = "text") -> np.ndarray:
-    """Weight of the shingles in each bucket, from 1 for those in all documents to 2, by counts over all documents."""
-    rows = documents.select(text).mapInArrow(count_shingles, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(RARITY_BUCKETS + 1)
-    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
-    return (1 + np.log1p(counts[-1] / np.maximum(counts[:-1], 1)) / np.log1p(max(counts[-1], RARITY_BUCKETS))).astype(np.float32)
+    return Rarity(common[order], weight(counts[order]), weight(1))
 
 
-def weigh(texts: list[str], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def weigh(texts: list[str], rarity: Rarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's shingles with their TF-IDF weights."""
     text, ids, counts = shingle_texts(texts)
-    return text, ids, ((1 + np.log(counts)) * rarity[ids % RARITY_BUCKETS]).astype(np.float32)
+    return text, ids, ((1 + np.log(counts)) * rarity.of(ids)).astype(np.float32)
 
 
 @functools.cache

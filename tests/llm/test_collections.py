@@ -12,7 +12,7 @@ from basketry.llm import vector_dedup
 from basketry.llm.components import connected_components
 from basketry.llm.fingerprints import count_near, fingerprint_texts
 from basketry.llm.mixing import mix_sources
-from basketry.llm.text_dedup import find_near_duplicates
+from basketry.llm.text_dedup import find_near_duplicates, fit_rarity, weigh
 from basketry.llm.vector_dedup import link_vectors
 
 
@@ -66,6 +66,15 @@ def test_texts_that_repeat_a_part_are_near_duplicates(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_rare_shingles_keep_their_weight_among_many(spark):
+    common = " ".join(f"c{j}" for j in range(5))
+    texts = spark.range(4000).select(F.concat(F.lit(common + " "), F.array_join(F.transform(F.sequence(F.lit(1), F.lit(200)), lambda j: F.concat_ws("x", "id", j)), " ")).alias("text"))
+    rarity = fit_rarity(texts)
+    assert weigh([common], rarity)[2].tolist() == pytest.approx([1 + np.log(2) / np.log(65537)])
+    own = weigh([" ".join(f"7x{j}" for j in range(1, 201))], rarity)[2]
+    assert own == pytest.approx(np.full(196, 1 + np.log(4001) / np.log(65537)), rel=1e-4)
+
+
 def test_linked_vectors(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((60, 24))
