@@ -13,10 +13,12 @@ from basketry.llm.batches import tokenizer_path
 from basketry.llm.language_id import fit_language_model, identify_language
 from basketry.llm.licenses import scan_licenses
 from basketry.llm.mixing import mix_sources
+from basketry.llm.phrases import find_collocations
 from basketry.llm.pieces import decode_pieces, encode_pieces
 from basketry.llm.secrets import BASE_RULES, RULES, blob_id, list_spans, scan_new_texts
 from basketry.llm.text_dedup import find_near_duplicates
 from basketry.llm.token_counts import count_tokens
+from basketry.llm.top_products import largest_products
 from basketry.llm.vector_dedup import link_vectors
 
 #: Texts with more tokens than this don't fit a training window.
@@ -118,3 +120,14 @@ def vector_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of every embedding to similar ones; the smallest of each component is kept."""
     linked = link_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding"))
     return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def collocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return find_collocations(documents(spark, data_dir, "lang", "text"))
+
+
+def top_products_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner products, for every fiftieth embedding."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return largest_products(embeddings.where(F.col("vec_id") % 50 == 0), embeddings)
