@@ -31,9 +31,9 @@ FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghi
 #: Bytes of text whose phrases are counted at once.
 STEP = 1 << 20
 #: Phrases in a container before it bursts, and in a task before its largest subtrees are spilled.
-CONTAINER, HELD = 1 << 15, 1 << 20
+CONTAINER, HELD = 1 << 15, 1 << 19
 #: Bytes of text for each partition of prefixes, and partitions that phrases with the same first two words may go to.
-PARTITION_BYTES, SLICES = 1 << 23, 64
+PARTITION_BYTES, SLICES = 1 << 22, 64
 RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int8()), ("n", pa.int64())])
 
 
@@ -67,14 +67,13 @@ class PhraseTrie:
 
     def spill(self, least: int) -> tuple[np.ndarray, np.ndarray]:
         """Take out the phrases of all containers that hold at least so many, in ascending order."""
-        taken = {}
+        found = [np.empty((2, 0), np.int64)]
         for place, container in enumerate(self.containers):
             if len(container) >= least:
-                taken |= container
+                pairs = np.array([list(container), list(container.values())])
+                found.append(pairs[:, np.argsort(pairs[0])])
                 self.containers[place] = {}
-        phrases, counts = np.fromiter(taken, np.int64, len(taken)), np.fromiter(taken.values(), np.int64, len(taken))
-        order = np.argsort(phrases)
-        return phrases[order], counts[order]
+        return tuple(np.concatenate(found, axis=1))
 
 
 class PhraseCounter:

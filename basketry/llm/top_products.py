@@ -25,6 +25,8 @@ BLOCK_VALUES = 1 << 22
 #: Pairs of a query and a candidate that are bounded at once.
 PAIRS = 1 << 20
 LEAST_SCORE, LARGEST_SCORE = -(1 << 63), (1 << 63) - 1
+#: A product of whole matrices takes less time than one in so many of its pairs alone.
+DENSE = 16
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -48,6 +50,8 @@ def segment_features(rows: np.ndarray, segments: int) -> np.ndarray:
 
 def products(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Inner products of the rows ``i`` of ``a`` with the rows ``j`` of ``b``."""
+    if len(i) * DENSE > len(a) * len(b):
+        return (a @ b.T)[i, j]
     step = BLOCK_VALUES // max(1, a.shape[1]) + 1
     parts = (slice(k, k + step) for k in range(0, len(i), step))
     return np.concatenate([np.empty(0), *(np.einsum("ij,ij->i", a[i[part]], b[j[part]]) for part in parts)])
@@ -86,6 +90,8 @@ class Search:
         for i in large:
             exact = sum(int(x) * int(y) for x, y in zip(self.rows[query[i]], rows[row[i]]))
             scores[i] = min(max(exact, LEAST_SCORE), LARGEST_SCORE)
+        good = scores >= self.least[query]
+        query, row, scores = query[good], row[good], scores[good]
         self.keep(np.concatenate([self.best[0], query]), np.concatenate([self.best[1], ids[row]]), np.concatenate([self.best[2], scores]))
 
     def keep(self, query: np.ndarray, name: np.ndarray, score: np.ndarray) -> None:
