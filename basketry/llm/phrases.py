@@ -31,7 +31,7 @@ FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghi
 #: Bytes of text whose phrases are counted at once.
 STEP = 1 << 20
 #: Phrases in a container before it bursts, and in a task before its largest subtrees are spilled.
-CONTAINER, HELD = 1 << 15, 1 << 19
+CONTAINER, HELD = 1 << 14, 1 << 18
 #: Bytes of text for each partition of prefixes, and partitions that phrases with the same first two words may go to.
 PARTITION_BYTES, SLICES = 1 << 22, 64
 RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int8()), ("n", pa.int64())])
