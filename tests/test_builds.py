@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketry.plans import builds, reports
 from basketry.sources.schemas import SchemaError
-from basketry.sources.store import TableSet
+from basketry.sources.tables import publish_table, publish_tables
 
 from compare import normalize_rows
 
@@ -58,24 +58,25 @@ def test_full_refresh_rerun_and_interrupted_run(spark, sf001, tmp_path):
     assert len(first) == 9
     assert sum(1 for m, _ in first.values() if m == "table") == 4
     assert first["daily_activity"][1] == reports.daily_activity_report(spark, sf001).count()
-    store = TableSet(spark, root)
-    before = _rows(store.read("category_by_segment"))
+    stored = spark.table("category_by_segment")
+    before = _rows(stored)
 
-    # A run that stops after writing some data but before publishing stays invisible.
-    pending = store.begin()
-    pending.replace("category_by_segment", store.read("category_by_segment").limit(3))
-    assert _rows(store.read("category_by_segment")) == before
+    # A run that stops while it writes leaves the table as it was.
+    failing = stored.withColumn("users", F.when(F.col("users") > 3, F.raise_error(F.lit("stopped on purpose"))).otherwise(F.col("users")))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        publish_table(failing, "category_by_segment", root)
+    assert _rows(spark.table("category_by_segment")) == before
 
     again = {r["model"]: (r["materialization"], r["row_count"]) for r in builds.run_full_refresh(spark, sf001, root).collect()}
     assert again == first
-    assert _rows(store.read("category_by_segment")) == before
-    assert _rows(store.read("category_by_segment")) == _rows(reports.category_by_segment_report(spark, sf001))
+    assert _rows(spark.table("category_by_segment")) == before == _rows(stored)
+    assert before == _rows(reports.category_by_segment_report(spark, sf001))
 
 
 def test_segment_report_build_returns_written_report(spark, sf001, tmp_path):
     written = builds.run_segment_report_build(spark, sf001, store_root=str(tmp_path / "seg"))
     assert _rows(written) == _rows(reports.category_by_segment_report(spark, sf001))
-    joined = TableSet(spark, str(tmp_path / "seg")).read("respondent_purchases")
+    joined = spark.table("respondent_purchases")
     assert joined.count() == reports.respondent_purchases_report(spark, sf001).count()
 
 
@@ -83,31 +84,35 @@ def test_purchase_summaries_build(spark, sf001, tmp_path):
     counts = {r["model"]: r["row_count"] for r in builds.run_purchase_summaries_build(spark, sf001, str(tmp_path / "p")).collect()}
     assert counts["respondent_summary"] == reports.respondent_summary_report(spark, sf001).count()
     assert spark.table("respondent_summary").count() == counts["respondent_summary"]
-
-
-def test_table_set_skips_unfinished_records(spark, tmp_path):
-    store = TableSet(spark, str(tmp_path / "set"))
-    assert store.latest() is None
-    first = store.commit(replace={"t": spark.range(3)})
-    second = store.commit(replace={"t": spark.range(5)}, batch_id=7)
-    assert (first.version, second.version) == (1, 2)
-    assert store.latest().batch_id == 7
-    assert store.read("t").count() == 5
-    # A record folder left without its success marker (a stopped write) is ignored.
-    unfinished = tmp_path / "set" / "commits" / "000000" / "00000003-unfinished"
-    unfinished.mkdir(parents=True)
-    (unfinished / "part-00000.json").write_text('{"version": 3, "batch_id": 8, "run": "x", "tables": "{}"}\n')
-    assert store.latest().version == 2
-    assert store.read("t").count() == 5
-
-
-def test_table_set_publishes_nothing_when_one_table_fails(spark, tmp_path):
-    store = TableSet(spark, str(tmp_path / "set"))
-    store.commit(replace={"a": spark.range(2), "b": spark.range(3)})
-    failing = spark.range(4).select(F.raise_error(F.lit("stopped on purpose")).alias("id"))
-    with pytest.raises(Exception):
-        store.commit(replace={"a": spark.range(10), "b": failing, "c": spark.range(1)})
-    # The tables written alongside the failed one stay invisible.
-    latest = store.latest()
-    assert latest.version == 1 and "c" not in latest.tables
-    assert store.read("a").count() == 2 and store.read("b").count() == 3
+    for name, report in (("daily_activity", reports.daily_activity_report), ("category_by_year", reports.category_by_year_report)):
+        assert _rows(spark.table(name)) == _rows(report(spark, sf001))
+        assert counts[name] == spark.table(name).count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_named_build_publishes_every_model(spark, request, folder, tmp_path):
+    data = request.getfixturevalue(folder)
+    told = builds.run_named_warehouse_build(spark, data, str(tmp_path / "named")).collect()
+    models = {name: getattr(reports, f"{name}_report")(spark, data) for name in (
+        "stage_purchases", "stage_survey", "respondent_summary", "respondent_purchases", "segment_totals",
+        "segment_categories", "daily_activity", "category_by_year", "category_by_segment",
+    )}
+    assert {r["model"] for r in told} == models.keys()
+    for name, expected in models.items():
+        published, columns = spark.table(name), sorted((r for r in told if r["model"] == name), key=lambda r: r["position"])
+        rows = published.collect()
+        assert normalize_rows(rows) == _rows(expected)
+        assert [(r["column_name"], r["data_type"]) for r in columns] == expected.dtypes == published.dtypes
+        assert [r["null_count"] for r in columns] == [sum(row[i] is None for row in rows) for i in range(len(columns))]
+        assert {r["row_count"] for r in columns} == {len(rows)}
+        assert {r["materialization"] for r in columns} == {"table" if name in builds.STORED_MODELS else "view"}
+    assert _rows(builds.build_warehouse(spark, store_root=str(tmp_path / "again"))) == normalize_rows(told)
+
+
+def test_published_tables_replace_views_and_other_tables(spark, tmp_path):
+    spark.range(7).createOrReplaceTempView("numbers")
+    first = publish_table(spark.range(3), "numbers", str(tmp_path))
+    second = publish_tables({"numbers": first.selectExpr("id", "id as again"), "others": spark.range(2)}, str(tmp_path))
+    assert spark.table("numbers").columns == ["id", "again"]
+    assert (first.count(), second["numbers"].count(), spark.table("others").count()) == (3, 3, 2)
+    assert publish_tables({}) == {}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.plans import reports
-from basketry.sources.store import TableSet
+from basketry.streaming import reports as streaming
 
 
 @pytest.mark.parametrize(
@@ -38,12 +38,12 @@ def test_product_buyer_estimates(spark, odd_dir, sf001):
         assert joined.where("lines <> purchases or abs(users - exact) > greatest(1, 0.05 * exact)").count() == 0
 
 
-def test_second_writer_of_a_version_is_refused(spark, tmp_path):
-    store = TableSet(spark, str(tmp_path / "store"))
-    store.commit(replace={"numbers": spark.range(3)})
-    slow = store.begin()
-    slow.replace("numbers", spark.range(5))
-    store.commit(replace={"numbers": spark.range(4)})
-    with pytest.raises(RuntimeError, match="another writer"):
-        slow.publish()
-    assert store.read("numbers").count() == 4
+def test_arrival_ranges_reach_the_scan(spark, sf001):
+    """A batch of an incremental job skips the files and row groups outside its range."""
+    length = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    lines = reports.raw_lines(spark, sf001)
+    plan = streaming.arrived_within(lines, 1_600_000_000_000_000, 1_600_000_001_000_000)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", length)
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    assert "GreaterThan(ingested_at,2020-09-13" in pushed and "LessThanOrEqual(ingested_at,2020-09-13" in pushed
