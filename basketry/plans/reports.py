@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import approx, buyers, products, quality, segments, staging, summaries
+from basketry.operators import approx, buyers, comparisons, families, products, quality, segments, staging, summaries
 from basketry.sources.readers import (
     InputPaths,
     checked_survey,
@@ -302,3 +302,15 @@ def approx_product_buyers_report(spark, data_dir):
 
 def approx_category_spend_quantiles_report(spark, data_dir):
     return approx.approx_category_spend_quantiles(staged_purchases(spark, data_dir))
+
+
+def product_families_report(spark, data_dir):
+    return families.product_families(products.product_catalog(raw_lines(spark, data_dir)))
+
+
+def segment_price_index_report(spark, data_dir):
+    return comparisons.segment_price_index(checked_staged_survey(spark, data_dir), staged_purchases(spark, data_dir))
+
+
+def segment_category_tests_report(spark, data_dir):
+    return comparisons.segment_category_tests(checked_staged_survey(spark, data_dir), raw_lines(spark, data_dir))
