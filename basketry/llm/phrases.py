@@ -28,8 +28,12 @@ SHIFTS = np.arange(LONGEST)[::-1] * ID_BITS
 END = b"."
 #: Lower-cases A-Z, turns all that ends a piece into END, and tabs into blanks.
 FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz " + END * 9)
-#: Bytes of text whose phrases are counted at once.
+#: Bytes of text whose phrases are counted at once; they hold at most half as many words.
 STEP = 1 << 20
+#: Word ids in use before a task begins anew. With those of one step they must fit ID_BITS.
+VOCABULARY = 1 << 17
+#: Texts that are sorted by language at once.
+TEXTS = 500
 #: Phrases in a container before it bursts, and in a task before its largest subtrees are spilled.
 CONTAINER, HELD = 1 << 14, 1 << 18
 #: Bytes of text for each partition of prefixes, and partitions that phrases with the same first two words may go to.
@@ -110,7 +114,7 @@ class PhraseCounter:
             sizes = [len(container) for trie in self.tries.values() for container in trie.containers]
             if sum(sizes) > HELD:
                 yield from self.spill(HELD // (2 * len(sizes)))  # smaller ones hold at most half of it
-            if len(self.ids) + STEP > 1 << ID_BITS:
+            if len(self.ids) > VOCABULARY:
                 yield from self.spill()
                 self.forget()
 
@@ -161,7 +165,7 @@ def count_phrases(texts: DataFrame, least: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(partitions)
-        for batch in batches:
+        for batch in (whole.slice(i, TEXTS) for whole in batches for i in range(0, len(whole), TEXTS)):
             for lang in pc.unique(batch["lang"]).to_pylist():
                 for block in text_blocks(batch["text"].filter(pc.equal(batch["lang"], lang))):
                     yield from counter.count(lang, block)

@@ -54,7 +54,7 @@ def test_collocations(spark):
 
 
 def test_spilled_and_burst_containers_lose_nothing(monkeypatch):
-    for name, value in {"STEP": 200, "CONTAINER": 50, "HELD": 400, "ID_BITS": 10, "SHIFTS": phrases.np.array([20, 10, 0])}.items():
+    for name, value in {"STEP": 200, "VOCABULARY": 30, "CONTAINER": 50, "HELD": 400, "ID_BITS": 10, "SHIFTS": phrases.np.array([20, 10, 0])}.items():
         monkeypatch.setattr(phrases, name, value)
     rows = [(lang or "und", text or "") for lang, text in made_up_rows()]
     counter = phrases.PhraseCounter(4)
