@@ -16,9 +16,9 @@ COMMON_SHARE = 0.001
 
 
 def title_words(titles: DataFrame) -> DataFrame:
-    """Codes with the different words of their titles in order; titles without words are left out."""
+    """Codes with the different words of their titles in order; none if there is no title."""
     words = F.transform(F.regexp_extract_all("title", F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.lower)
-    return titles.select(CODE, F.array_sort(F.array_distinct(words)).alias("words")).where(F.size("words") > 0)
+    return titles.select(CODE, F.coalesce(F.array_sort(F.array_distinct(words)), F.array().cast("array<string>")).alias("words"))
 
 
 def matching_sets(sets: DataFrame) -> DataFrame:
@@ -59,9 +59,8 @@ def product_families(titles: DataFrame) -> DataFrame:
     that many listings of one item cost no more than one.
     """
     words = title_words(titles).checkpoint()
-    sets = words.groupBy("words").agg(F.min(CODE).alias("set")).checkpoint()
-    linked = connected_components(matching_sets(sets))
+    sets = words.where(F.size("words") > 0).groupBy("words").agg(F.min(CODE).alias("set")).checkpoint()
+    linked = connected_components(matching_sets(sets).checkpoint())
     named = sets.join(linked, F.col("set") == F.col("node"), "left").select("words", F.coalesce("component", "set").alias("family_code"))
-    codes = titles.select(CODE).join(words.join(named, "words").select(CODE, "family_code"), CODE, "left")
-    families = codes.select(CODE, F.coalesce("family_code", CODE).alias("family_code"))
+    families = words.join(named, "words", "left").select(CODE, F.coalesce("family_code", CODE).alias("family_code")).checkpoint()
     return families.join(families.groupBy("family_code").agg(F.count("*").alias("family_size")), "family_code").select(CODE, "family_code", "family_size")
