@@ -37,7 +37,7 @@ TEXTS = 500
 #: Phrases in a container before it bursts, and in a task before its largest subtrees are spilled.
 CONTAINER, HELD = 1 << 14, 1 << 18
 #: Bytes of text for each partition of prefixes, and partitions that phrases with the same first two words may go to.
-PARTITION_BYTES, SLICES = 1 << 22, 64
+PARTITION_BYTES, SLICES = 1 << 21, 64
 RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int8()), ("n", pa.int64())])
 
 
@@ -149,7 +149,7 @@ def pack(run: pa.RecordBatch) -> bytes:
 def merge_runs(least: int, table: pa.Table) -> pa.Table:
     """Sum up the runs of one partition: phrases that occur ``least`` times, and all words of each language (phrase: null)."""
     runs = pa.concat_tables(pa.ipc.open_stream(run.as_buffer()).read_all() for run in table["run"])
-    merged = runs.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).select(["lang", "phrase", "n_sum"])
+    merged = runs.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")]).select(["lang", "phrase", "n_sum"])
     words = runs.filter(pc.equal(runs["words"], 1)).group_by("lang").aggregate([("n", "sum")])
     totals = pa.table([words["lang"], pa.nulls(len(words), pa.string()), words["n_sum"]], merged.column_names)
     return pa.concat_tables([merged.filter(pc.greater_equal(merged["n_sum"], least)), totals]).rename_columns(["lang", "phrase", "n"])
