@@ -1,4 +1,4 @@
-"""Comparisons of survey segments: what they pay for the same products, and which categories set them apart."""
+"""Comparisons of respondents: what segments pay for the same products, which categories set them apart, and what a life change does."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ from basketry.operators.products import CODE
 from basketry.operators.segments import unpivot_bands
 from basketry.sources.readers import checked_purchases
 
+#: The year that the survey's question on life changes is about.
+CHANGE_YEAR = 2021
 #: Bands with fewer expected buyers or non-buyers are pooled.
 LEAST_EXPECTED = 5
 
@@ -95,3 +97,78 @@ def segment_category_tests(survey: DataFrame, raw_lines: DataFrame) -> DataFrame
     place = F.count("p_value").over(Window.partitionBy()) - F.row_number().over(falling) + 1
     ranked = tests.withColumn("scaled", F.col("p_value") * F.count("p_value").over(Window.partitionBy()) / place)
     return ranked.withColumn("adjusted_p", F.when(F.col("p_value").isNotNull(), F.least(F.lit(1.0), F.min("scaled").over(falling)))).drop("scaled")
+
+
+def life_change_category_shift(survey: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """How the share of a category's buyers moved in the year of a life change, against everyone without that change.
+
+    One row per life change and category bought in that year or the one before. Shares are of a group's
+    respondents with purchases in that year, so repeated survey rows and deliveries change nothing.
+    The life changes and categories, both short lists of labels, are paired by year.
+    """
+    pieces = F.explode(F.split("q_life_changes", ",")).alias("life_change")
+    named = survey.where(F.col(ID).isNotNull()).select(ID, pieces).select(ID, F.trim("life_change").alias("life_change")).where("life_change <> ''").distinct()
+    usable = clean_labels(checked_purchases(raw_lines).dropna(subset=list(NEEDED)))
+    year = F.year("order_date").alias("year")
+    bought = usable.select(ID, year, "category").where(F.col("year").between(CHANGE_YEAR - 1, CHANGE_YEAR))
+    # A row without a category stands for any purchase of that year.
+    kinds = F.explode(F.array_distinct(F.array("category", F.lit(None)))).alias("category")
+    active = bought.distinct().select(ID, "year", kinds).distinct().join(survey.select(ID).distinct(), ID, "left_semi")
+
+    years = F.explode(F.array(*(F.struct(F.lit(y).alias("year"), F.col(f"in_{y}").alias("users")) for y in (CHANGE_YEAR - 1, CHANGE_YEAR)))).alias("x")
+
+    def by_year(rows: DataFrame, *keys: str) -> DataFrame:
+        """Respondents per year, with a row for both years of each group."""
+        counts = (F.count_if(F.col("year") == y).alias(f"in_{y}") for y in (CHANGE_YEAR - 1, CHANGE_YEAR))
+        return rows.groupBy(*keys).agg(*counts).select(*keys, years).select(*keys, "x.*")
+
+    everyone = by_year(active, "category")
+    affected = by_year(named.join(active, ID, "left"), "life_change", "category")
+    categories = everyone.where("category is not null").withColumnRenamed("users", "buyers")
+    totals = everyone.where("category is null").select("year", F.col("users").alias("base"))
+    changes = by_year(named.join(active.where("category is null"), ID, "left"), "life_change").withColumnRenamed("users", "affected_base")
+    own = affected.where("category is not null").withColumnRenamed("users", "affected_buyers")
+    cells = categories.join(totals, "year").join(changes, "year").join(own, ["life_change", "category", "year"], "left").fillna(0, ["affected_buyers"])
+    shares = {
+        "affected": F.try_divide("affected_buyers", "affected_base"),
+        "others": F.try_divide(F.col("buyers") - F.col("affected_buyers"), F.col("base") - F.col("affected_base")),
+    }
+    wide = [F.max(F.when(F.col("year") == y, share)).alias(f"{group}_{y}") for group, share in shares.items() for y in (CHANGE_YEAR - 1, CHANGE_YEAR)]
+    users = F.max(F.when(F.col("year") == CHANGE_YEAR, F.col("affected_base"))).alias("affected_users")
+    moved = [F.col(f"{group}_{CHANGE_YEAR}") - F.col(f"{group}_{CHANGE_YEAR - 1}") for group in shares]
+    return cells.groupBy("life_change", "category").agg(users, *wide).withColumn("shift", moved[0] - moved[1])
+
+
+# What the report returns, as SQL (DuckDB dialect).
+
+LIFE_CHANGE_CATEGORY_SHIFT_SQL = """
+WITH named AS (
+  SELECT DISTINCT survey_responseid AS id, trim(piece, ' ') AS life_change
+  FROM (SELECT survey_responseid, unnest(string_split(q_life_changes, ',')) AS piece FROM survey_responses)
+  WHERE survey_responseid IS NOT NULL AND trim(piece, ' ') <> ''
+), bought AS (
+  SELECT DISTINCT survey_responseid AS id, year(order_date) AS y,
+         nullif(replace(upper(trim(Category, ' ')), ' ', '_'), '') AS category
+  FROM purchase_lines
+  WHERE year(order_date) IN (2020, 2021) AND purchase_price_per_unit IS NOT NULL AND Quantity IS NOT NULL
+    AND survey_responseid IN (SELECT survey_responseid FROM survey_responses WHERE survey_responseid IS NOT NULL)
+), grouped AS (
+  SELECT c.life_change, b.*, EXISTS (SELECT 1 FROM named n WHERE n.id = b.id AND n.life_change = c.life_change) AS affected
+  FROM bought b CROSS JOIN (SELECT DISTINCT life_change FROM named) c
+), bases AS (
+  SELECT life_change,
+         count(DISTINCT id) FILTER (WHERE affected AND y = 2020) AS a0, count(DISTINCT id) FILTER (WHERE affected AND y = 2021) AS a1,
+         count(DISTINCT id) FILTER (WHERE NOT affected AND y = 2020) AS o0, count(DISTINCT id) FILTER (WHERE NOT affected AND y = 2021) AS o1
+  FROM grouped GROUP BY 1
+), shares AS (
+  SELECT life_change, category, any_value(a1) AS affected_users,
+         count(DISTINCT id) FILTER (WHERE affected AND y = 2020) / nullif(any_value(a0), 0) AS affected_2020,
+         count(DISTINCT id) FILTER (WHERE affected AND y = 2021) / nullif(any_value(a1), 0) AS affected_2021,
+         count(DISTINCT id) FILTER (WHERE NOT affected AND y = 2020) / nullif(any_value(o0), 0) AS others_2020,
+         count(DISTINCT id) FILTER (WHERE NOT affected AND y = 2021) / nullif(any_value(o1), 0) AS others_2021
+  FROM grouped JOIN bases USING (life_change)
+  WHERE category IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT *, (affected_2021 - affected_2020) - (others_2021 - others_2020) AS shift FROM shares
+"""

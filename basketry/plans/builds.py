@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import cleaning, quality, segments, staging, summaries
+from basketry.operators import cleaning, quality, release, segments, staging, summaries
 from basketry.sources.readers import (
     InputPaths,
     checked_purchases,
@@ -127,6 +127,19 @@ def run_purchases_cleanup(spark: SparkSession, data_dir: str, store_root: str |
     return publish_tables(tables, store_root)["purchases_cleanup"]
 
 
+def run_anonymised_release(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store a copy of respondents and purchases that can be shared.
+
+    ``released_respondents`` has answers only in combinations of at least ten respondents;
+    ``released_purchases`` has their purchase lines, linked by ``release_id``. Neither has a
+    survey ID. Returns the stored respondents.
+    """
+    raw_purchases, raw_survey = _checked_inputs(spark, data_dir)
+    released = release.anonymise(checked_survey(raw_survey), raw_purchases)
+    tables = {"released_respondents": released.respondents, "released_purchases": released.purchases}
+    return publish_tables(tables, store_root)["released_respondents"]
+
+
 def run_survey_ingest(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Load the raw survey, check its required columns, and store it unchanged.
 

@@ -314,3 +314,7 @@ def segment_price_index_report(spark, data_dir):
 
 def segment_category_tests_report(spark, data_dir):
     return comparisons.segment_category_tests(checked_staged_survey(spark, data_dir), raw_lines(spark, data_dir))
+
+
+def life_change_category_shift_report(spark, data_dir):
+    return comparisons.life_change_category_shift(checked_staged_survey(spark, data_dir), raw_lines(spark, data_dir))
