@@ -1,9 +1,10 @@
 """Licence scans with a positional index of rare words.
 
-Each notice is indexed by its words and their places in it. In a file, only the
-words that are rare across all texts are looked up: a hit fixes where the notice would
-have to start, and the notice's other words are then looked for at their places.
-A notice counts if its key phrase stands there word for word.
+Licences are known by their names and by passages of their notices and terms. The index
+holds the rarest words of each passage's key phrase, with their places. A file's rarest
+licence words are looked up first: each tells where a passage would have to start, and
+only starts on which all its indexed words agree are left. A passage counts if its
+key phrase stands there word for word, and most of its other words at their places.
 """
 
 from __future__ import annotations
@@ -34,15 +35,62 @@ NAMES = (
     Notice("apache", "apache license", "apache license"),
     Notice("gpl", "general public license", "general public license"),
 )
-#: Names and opening words of further notices.
+#: Longer names, and passages of notices and terms. A licence's passages are apart, so that text filled in between them moves nothing.
 NOTICES = (
     Notice("agpl", "affero general public license", "affero general public license"),
+    Notice("lgpl", "lesser general public license", "lesser general public license"),
+    Notice("mpl", "mozilla public license", "mozilla public license"),
     Notice("apache", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license", "not use this file except in compliance with the license"),
+    Notice(
+        "apache",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, "
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        "distributed under the License is distributed on an AS IS BASIS",
+    ),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
-    Notice("lgpl", "lesser general public license", "lesser general public license"),
+    Notice(
+        "bsd",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "must retain the above copyright notice, this list of conditions",
+    ),
+    Notice(
+        "bsd",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+        "in the documentation and/or other materials provided with the distribution.",
+        "in binary form must reproduce the above copyright notice",
+    ),
+    Notice(
+        "gpl",
+        "is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "redistribute it and/or modify it under the terms of the GNU General Public License",
+    ),
+    Notice(
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+        "this software for any purpose with or without fee is hereby granted",
+    ),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "to any person obtaining a copy of this software"),
-    Notice("mpl", "mozilla public license", "mozilla public license"),
+    Notice(
+        "mit",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "shall be included in all copies or substantial portions of the Software",
+    ),
+    Notice(
+        "mit",
+        "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, "
+        "TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+        "AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM",
+    ),
+    Notice("unlicense", "This is free and unencumbered software released into the public domain.", "free and unencumbered software released into the public domain"),
+    Notice(
+        "zlib",
+        "In no event will the authors be held liable for any damages arising from the use of this software.",
+        "will the authors be held liable for any damages",
+    ),
 )
+#: Words of a key phrase that are indexed, the rarest first.
+INDEXED_WORDS = 3
 #: A notice needs this share of its words at their places.
 LEAST_SHARE = 0.8
 #: Upper-case ASCII becomes lower case; what is neither a digit, a letter nor beyond ASCII separates words.
@@ -72,7 +120,7 @@ def count_texts_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 class NoticeIndex:
-    """Notices by their rarest words, with each word's place."""
+    """Notices by the rarest words of their key phrases, with each word's place."""
 
     def __init__(self, rarity: dict[bytes, float]):
         self.notices = []
@@ -81,18 +129,34 @@ class NoticeIndex:
             words, key = words_of(notice.words), words_of(notice.key)
             at = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
             self.notices.append((notice.label, words, at, key, number < len(NAMES)))
-            # The key phrase has to be there in full, so its rarest word leads to every place of the notice.
-            rarest = max(range(len(key)), key=lambda i: (rarity[key[i]], -i))
-            self.postings[key[rarest]].append((number, at + rarest))
+            # The key phrase has to be there in full, so no place of the notice lacks one of these words.
+            for i in sorted(range(len(key)), key=lambda i: (-rarity[key[i]], i))[:INDEXED_WORDS]:
+                self.postings[key[i]].append((number, at + i))
+        self.rarest_first = sorted(self.postings, key=lambda w: (-rarity[w], w))
+
+    def starts(self, words: list[bytes]) -> dict[int, set[int]]:
+        """Where each notice would have to start by all of its indexed words."""
+        present = self.postings.keys() & set(words)
+        places: dict[bytes, list[int]] = {word: [] for word in present}
+        for i, word in enumerate(words) if present else ():
+            if word in present:
+                places[word].append(i)
+        agreed: dict[int, set[int]] = {}
+        for word in self.rarest_first:
+            for number, offset in self.postings[word]:
+                known = agreed.get(number)
+                if known is None:
+                    agreed[number] = {i - offset for i in places.get(word, ())}
+                elif known:
+                    known.intersection_update([i - offset for i in places.get(word, ())])
+        return agreed
 
     def scan(self, text: str) -> dict:
         words = words_of(text)
         places, base, labels, best = [], set(), set(), 0.0
-        found = self.postings.keys() & set(words)
-        for i, word in enumerate(words) if found else ():
-            for number, offset in self.postings[word] if word in found else ():
-                label, notice, at, key, is_name = self.notices[number]
-                start = i - offset
+        for number, starts in self.starts(words).items():
+            label, notice, at, key, is_name = self.notices[number]
+            for start in starts:
                 if start + at < 0 or words[start + at : start + at + len(key)] != key:
                     continue
                 share = sum(0 <= j < len(words) and words[j] == w for j, w in enumerate(notice, start)) / len(notice)
@@ -113,7 +177,7 @@ def scan_licenses(texts: DataFrame, text: str = "text", into: str = "license") -
     recognised by other notices. ``score`` is the share of the best notice's words that
     stand at their places. Null and empty texts have no words and labels and score 0. A
     column that is already named ``into`` is replaced. How rare a word is, is counted over
-    all texts; ties go to the word that comes first in the notice.
+    all texts.
     """
     counts = texts.select(text).mapInArrow(count_texts_with, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     known = {row.word: row.n for row in counts.collect()}
