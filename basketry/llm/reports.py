@@ -6,6 +6,8 @@ Texts are summed up as digests, so that two runs can be compared without moving
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,12 @@ from basketry.llm.licenses import scan_licenses
 from basketry.llm.mixing import mix_sources
 from basketry.llm.phrases import find_collocations
 from basketry.llm.pieces import decode_pieces, encode_pieces
-from basketry.llm.secrets import BASE_RULES, RULES, blob_id, list_spans, scan_new_texts
+from basketry.llm.secrets import BASE_RULES, RULES, blob_id, list_spans, update_ledger
 from basketry.llm.text_dedup import find_near_duplicates
 from basketry.llm.token_counts import count_tokens
 from basketry.llm.top_products import largest_products
 from basketry.llm.vector_dedup import link_vectors
+from basketry.sources.tables import default_root
 
 #: Texts with more tokens than this don't fit a training window.
 WINDOW_TOKENS = 1024
@@ -34,15 +37,20 @@ def digest(text: Column) -> Column:
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every document into pieces and decode it again: counts and digests of both."""
+    """Encode every document into pieces and decode it again: counts and digests of both.
+
+    ``spans_hash`` stands for the original bytes that each piece covers.
+    """
     model = tokenizer_path("piece_bpe_32k.model")
     encoded = encode_pieces(documents(spark, data_dir, "doc_id", "text"), model)
-    decoded = decode_pieces(encoded.select("doc_id", F.col("encoded.ids").alias("ids")), model)
+    spans = F.xxhash64("encoded.begins", "encoded.ends").alias("spans_hash")
+    decoded = decode_pieces(encoded.select("doc_id", F.col("encoded.ids").alias("ids"), spans), model)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
         digest(F.col("decoded")).alias("decoded_sha256"),
+        "spans_hash",
     )
 
 
@@ -85,10 +93,15 @@ def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document, from one scan of each different text."""
+def secret_report(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Secrets in every document, from one scan of each different text.
+
+    Pass the same ``ledger_path`` again and only texts and rule versions that are new since
+    then are scanned. Without one, the run begins a ledger of its own. It is stored before
+    its findings go back to the documents, so that Spark can split a text with many copies.
+    """
     files = documents(spark, data_dir, "doc_id", "text")
-    ledger = scan_new_texts(files).withColumnRenamed("blob_id", "scanned_blob")
+    ledger = update_ledger(files, ledger_path or default_root(spark, f"secret_ledgers/{uuid.uuid4().hex}")).withColumnRenamed("blob_id", "scanned_blob")
 
     def count(rule) -> Column:
         return F.size(F.filter("spans", lambda s: s["rule"] == rule.key)).cast("long").alias(f"n_{rule.name}")

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketry.sources.tables import path_exists
+
 KEYS = "array<string>"
 SPANS = "array<struct<start:long,end:long,rule:string>>"
 PIECES = "array<struct<rule:string,gap:long,size:long,counts:boolean>>"
@@ -83,8 +85,8 @@ def scan_new_texts(files: DataFrame, ledger: DataFrame | None = None, rules: tup
 
     Each text has one row: ``blob_id``, the rule versions it was ``scanned`` with, and its
     secrets as ``spans`` of characters, the end exclusive. Matches of one rule don't overlap.
-    Only rules whose version the ledger lacks for a text are run on it; findings of other
-    versions are dropped. A null text counts as empty.
+    Only rules whose version the ledger lacks for a text are run on it; what other
+    versions found stays in its entry. A null text counts as empty.
     """
     texts = files.select(blob_id(F.col(text)).alias("blob_id"), F.coalesce(text, F.lit("")).alias("text"))
     texts = texts.groupBy("blob_id").agg(F.first("text").alias("text"))
@@ -120,10 +122,34 @@ def scan_new_texts(files: DataFrame, ledger: DataFrame | None = None, rules: tup
     ).select(
         "blob_id",
         F.array_union("scanned", keys).alias("scanned"),
-        F.concat(F.filter("spans", lambda s: F.array_contains(keys, s["rule"])), "new").alias("spans"),
+        F.concat("spans", "new").alias("spans"),
     )
 
 
+def update_ledger(files: DataFrame, path: str, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+    """Scan what the ledger stored in ``path`` lacks, add it there, and return the ledger.
+
+    A folder that doesn't exist yet is an empty ledger. Entries are only ever added: when a
+    text is scanned with new rule versions, its new entry has all that the older one had. So
+    a run that stops leaves the ledger as it was, and a run that is repeated adds nothing.
+    """
+    spark = files.sparkSession
+    known = read_ledger(spark, path) if path_exists(spark, path) else None
+    unseen = files.select(F.col(text).alias("text"))
+    if known is not None:
+        complete = known.where(F.size(F.array_except(F.array(*(F.lit(rule.key) for rule in rules)), "scanned")) == 0)
+        unseen = unseen.withColumn("blob_id", blob_id(F.col("text"))).join(complete.select("blob_id"), "blob_id", "left_anti")
+    scan_new_texts(unseen, known, rules).write.mode("append").parquet(path)
+    # A first scan has one entry for each text.
+    return spark.read.parquet(path) if known is None else read_ledger(spark, path)
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The latest entry of each text in the ledger stored in ``path``."""
+    latest = F.max_by(F.struct("scanned", "spans"), F.size("scanned")).alias("latest")
+    return spark.read.parquet(path).groupBy("blob_id").agg(latest).select("blob_id", "latest.*")
+
+
 def list_spans(spans: Column, rules: tuple[Rule, ...]) -> Column:
     """The rules' spans as ``name:start:end``, by start and then in the rules' order, joined by commas."""
     keys = F.array(*(F.lit(rule.key) for rule in rules))
