@@ -9,6 +9,7 @@ their lists are full of others. What is joined is then compared in blocks to cou
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,8 +29,10 @@ CELLINGS, CELL_SIZE = 6, 128
 #: Vectors that are compared with each other at once; larger groups are dealt into parts.
 MOST_TOGETHER = 512
 BLOCK = 1024
-#: Vectors whose links are looked up among all vectors to measure recall, and how many of them must have links.
-AUDITED, LEAST_LINKED = 4096, 100
+#: Vectors whose links are looked up among all vectors at once to measure recall, how many must have links
+#: before no more are looked up, and how often that is done at most. Links so rare that 16 samples
+#: hold too few are judged by those few.
+AUDITED, LEAST_LINKED, MOST_AUDITS = 4096, 100, 16
 #: If recall is less after the last round, all vectors are compared with each other.
 LEAST_RECALL, MOST_ROUNDS = 0.99, 8
 FOUND = "a long, b long, cosine double"
@@ -186,20 +189,32 @@ def compare_all(vectors: DataFrame) -> DataFrame:
 
 
 def measure_recall(vectors: DataFrame, components: DataFrame, count: int) -> float:
-    """Share of a vector's links that lie within its component, on average over a sample of those with links.
+    """Share of a vector's links that lie within its component, on average over samples of those with links.
 
-    The sample is compared with all of the ``count`` vectors. Each vector weighs the same, so
-    that large groups don't hide small ones. 0 if too few have links to tell.
+    A sample is compared with all of the ``count`` vectors. Each vector weighs the same, so
+    that large groups don't hide small ones. Where few vectors have links, further samples
+    are drawn, up to all vectors if there aren't many. 1 if no sampled vector has links.
     """
     placed = vectors.join(components.withColumnRenamed("node", "id"), "id", "left").select("id", "vector", F.coalesce("component", "id").alias("component"))
-    asked = placed.orderBy(F.xxhash64("id"), "id").limit(AUDITED).collect()
-    queries = vectors.sparkSession.sparkContext.broadcast([(row.id, row.component, np.array(row.vector, np.float64)) for row in asked])
+    samples, linked, found = max(1, math.ceil(count / AUDITED)), 0, 0.0
+    for turn in range(min(samples, MOST_AUDITS)):
+        more, within = audit(placed, placed.where(F.pmod(F.xxhash64("id"), F.lit(samples)) == turn))
+        linked, found = linked + more, found + within
+        if linked >= LEAST_LINKED:
+            break
+    return found / linked if linked else 1.0
+
+
+def audit(placed: DataFrame, sample: DataFrame) -> tuple[int, float]:
+    """How many vectors of a small sample have links, and the sum of their shares of links within their components."""
+    asked = sample.collect()
+    queries = placed.sparkSession.sparkContext.broadcast([(row.id, row.component, unit_rows(pa.array([row.vector], pa.list_(pa.float64())))[0]) for row in asked])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, components, lengths = batch.column(0).to_numpy(), batch.column(2).to_numpy(), np.diff(batch.column(1).offsets.to_numpy())
             for length in np.unique(lengths):
-                same = [(i, c, v / np.linalg.norm(v)) for i, c, v in queries.value if len(v) == length]
+                same = [x for x in queries.value if len(x[2]) == length]
                 if not same:
                     continue
                 names, sought, own = np.array([x[0] for x in same]), np.array([x[2] for x in same]).T, np.flatnonzero(lengths == length)
@@ -213,10 +228,8 @@ def measure_recall(vectors: DataFrame, components: DataFrame, count: int) -> flo
                 yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (names, linked, found)], ["id", "linked", "found"])
 
     links = placed.mapInArrow(look_up, "id long, linked long, found long").groupBy("id").agg((F.sum("found") / F.sum("linked")).alias("found"))
-    linked, found = links.agg(F.count("*"), F.avg("found")).first()
-    if linked < LEAST_LINKED and count > AUDITED:
-        return 0.0
-    return found if linked else 1.0
+    linked, found = links.agg(F.count("*"), F.sum("found")).first()
+    return linked, found or 0.0
 
 
 def link_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -226,7 +239,8 @@ def link_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
     smallest key that links lead to. Vectors that are null or zero, or hold a null or
     a number that isn't finite, have no links, and neither do vectors of different length.
     Rows that share a key count as one, with the greatest of their vectors. A null key
-    has no links and no component. ``key`` must be a whole number.
+    has no links and no component. ``key`` must be a whole number. ``recall`` is the share of
+    links found, as measured on samples; it is the same in all rows.
     """
     rows = embeddings.groupBy(F.col(key).cast("long").alias("id")).agg(F.max(vector).alias("vector"))
     usable = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
@@ -239,13 +253,14 @@ def link_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
         graph = graph.improve(groups if turn <= ROUNDS else groups.unionByName(planes_apart(vectors, count, turn)), turn)
         if turn >= ROUNDS:
             components = connected_components(graph.lists.where("joined").select("a", "b"))
-            if measure_recall(vectors, components, count) >= LEAST_RECALL:
+            recall = measure_recall(vectors, components, count)
+            if recall >= LEAST_RECALL:
                 break
     else:
-        components = compare_all(vectors)
+        components, recall = compare_all(vectors), 1.0
 
     counted = in_blocks(components, vectors).mapInArrow(count_links, "id long, n long").groupBy("id").agg(F.sum("n").alias("n_links"))
     linked = counted.join(components.withColumnRenamed("node", "id"), "id")
     return rows.select("id").join(linked, "id", "left").select(
-        F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component_id")
+        F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component_id"), F.lit(recall).alias("recall")
     )

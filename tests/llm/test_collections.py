@@ -111,6 +111,15 @@ def test_lost_pairs_show_beside_a_large_group_and_are_found_in_the_end(spark, mo
     assert found == {i: (299, 0) if i < 300 else (1, i - i % 2) for i in range(400)}
 
 
+def test_vectors_without_links_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "compare_all", lambda vectors: pytest.fail("all vectors were compared"))
+    vectors = np.random.default_rng(11).standard_normal((5000, 32))
+    vectors[4321] = vectors[17] * 1e200
+    found = link_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: r.component_id for r in found if r.n_links} == {17: 17, 4321: 17}
+    assert len(found) == 5000 and {r.recall for r in found} == {1.0}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, rng.choice(["a", "b", "c", "d", None]), " ".join(["w"] * rng.choice([0, 3, 50, 400]))) for i in range(600)]
