@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import ensure_dimensions
+from basketry.functions.columns import PROMOTION_DATES, as_date, ensure_dimensions, line_spend
 from basketry.functions.measures import ID
-from basketry.operators.cleaning import NEEDED, clean_labels, current_answers
+from basketry.operators import cleaning
+from basketry.operators.cleaning import NEEDED, clean_labels, current_answers, merge_deliveries
 from basketry.operators.products import CODE
 from basketry.operators.segments import unpivot_bands
 from basketry.sources.readers import checked_purchases
@@ -139,7 +143,51 @@ def life_change_category_shift(survey: DataFrame, raw_lines: DataFrame) -> DataF
     return cells.groupBy("life_change", "category").agg(users, *wide).withColumn("shift", moved[0] - moved[1])
 
 
-# What the report returns, as SQL (DuckDB dialect).
+def promotion_net_effect(raw_lines: DataFrame) -> DataFrame:
+    """How much of a promotion's extra spend was new, and how much was only moved from the weeks around it.
+
+    Per promotion of two days and category. The usual level is the spend of the four weeks that end
+    four weeks before the promotion; the four weeks on either side of it are compared with that level.
+    Each purchase counts once however often it was delivered. Only days near a promotion are read.
+    """
+    firsts = [as_date(date) for date in PROMOTION_DATES[::2]]
+    near = [F.col("order_date").between(first - dt.timedelta(56), first + dt.timedelta(29)) for first in firsts]
+    purchases = merge_deliveries(raw_lines.where(reduce(or_, near)))
+    promotion = F.explode(F.array_compact(F.array(*(F.when(is_near, F.lit(first)) for is_near, first in zip(near, firsts))))).alias("first")
+    placed = purchases.select("category", "order_date", line_spend(F.col("purchase_price_per_unit"), F.col("quantity")).alias("spend"), promotion)
+    day = F.datediff("order_date", "first")
+
+    def spend(begin: int, end: int):
+        return F.coalesce(F.sum(F.when(day.between(begin, end), F.col("spend"))), F.lit(0)).cast("decimal(38,2)")
+
+    sums = placed.groupBy(F.year("first").cast("long").alias("order_year"), "category").agg(
+        spend(0, 1).alias("promotion_spend"), spend(-56, -29).alias("usual"), spend(-28, -1).alias("before"), spend(2, 29).alias("after")
+    )
+    extra = F.col("promotion_spend").cast("double") - F.col("usual").cast("double") / 14
+    changes = [(F.col(side) - F.col("usual")).cast("decimal(38,2)").alias(f"{side}_change") for side in ("before", "after")]
+    found = sums.select("order_year", "category", "promotion_spend", extra.alias("extra_spend"), *changes)
+    return found.withColumn("net_effect", F.col("extra_spend") + F.col("before_change").cast("double") + F.col("after_change").cast("double"))
+
+
+# What the reports return, as SQL (DuckDB dialect).
+
+PROMOTION_NET_EFFECT_SQL = f"""
+WITH purchases AS ({cleaning.PURCHASES_CLEANUP_SQL}),
+promotions(first) AS (VALUES (DATE '2018-07-16'), (DATE '2019-07-15'), (DATE '2020-10-13'), (DATE '2021-06-21'), (DATE '2022-07-12')),
+sums AS (
+  SELECT year(first) AS order_year, category,
+         coalesce(sum(purchase_price_per_unit * quantity) FILTER (WHERE order_date - first IN (0, 1)), 0) AS promotion_spend,
+         coalesce(sum(purchase_price_per_unit * quantity) FILTER (WHERE order_date - first BETWEEN -56 AND -29), 0) AS usual,
+         coalesce(sum(purchase_price_per_unit * quantity) FILTER (WHERE order_date - first BETWEEN -28 AND -1), 0) AS before,
+         coalesce(sum(purchase_price_per_unit * quantity) FILTER (WHERE order_date - first BETWEEN 2 AND 29), 0) AS after
+  FROM purchases JOIN promotions ON order_date - first BETWEEN -56 AND 29
+  GROUP BY ALL
+)
+SELECT order_year, category, promotion_spend, CAST(promotion_spend AS DOUBLE) - CAST(usual AS DOUBLE) / 14 AS extra_spend,
+       before - usual AS before_change, after - usual AS after_change,
+       CAST(promotion_spend AS DOUBLE) - CAST(usual AS DOUBLE) / 14 + CAST(before - usual AS DOUBLE) + CAST(after - usual AS DOUBLE) AS net_effect
+FROM sums
+"""
 
 LIFE_CHANGE_CATEGORY_SHIFT_SQL = """
 WITH named AS (

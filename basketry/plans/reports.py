@@ -318,3 +318,7 @@ def segment_category_tests_report(spark, data_dir):
 
 def life_change_category_shift_report(spark, data_dir):
     return comparisons.life_change_category_shift(checked_staged_survey(spark, data_dir), raw_lines(spark, data_dir))
+
+
+def promotion_net_effect_report(spark, data_dir):
+    return comparisons.promotion_net_effect(raw_lines(spark, data_dir))
