@@ -71,3 +71,13 @@ def test_spilled_and_burst_containers_lose_nothing(monkeypatch):
                 for i in range(len(words) - size + 1):
                     wanted[lang, " ".join(words[i : i + size])] += 1
     assert found == {phrase: n for phrase, n in wanted.items() if n >= 3}
+
+
+def test_more_partitions_hardly_add_to_the_runs():
+    text = " ".join(random.Random(2).choices([f"w{i}" for i in range(500)], k=20_000))
+
+    def spilled(partitions):
+        counter = phrases.PhraseCounter(partitions)
+        return sum(run.nbytes for run in [*counter.count("en", [text]), *counter.spill()])
+
+    assert spilled(4096) < 1.5 * spilled(4)
