@@ -27,6 +27,12 @@ def test_reports_scan_purchases_once(spark, sf001, report):
     assert len(scans) == 1
 
 
+@pytest.mark.parametrize("report", [reports.segment_daily_activity_report, reports.segment_categories_report, reports.category_by_segment_report, reports.segment_crosstab_report])
+def test_segment_reports_keep_no_buyers_apart(spark, sf001, report):
+    plan = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(distinct" not in plan
+
+
 def test_product_buyer_estimates(spark, odd_dir, sf001):
     for folder in (odd_dir, sf001):
         lines = reports.staged_purchases(spark, folder).where("asin_isbn_product_code is not null")
