@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.plans import reports
+from basketry.plans import learning, reports
 from basketry.streaming import reports as streaming
 
 
@@ -33,6 +33,11 @@ def test_segment_reports_keep_no_buyers_apart(spark, sf001, report):
     assert "count(distinct" not in plan
 
 
+def test_income_predictions_do_not_read_purchases_again(spark, sf001):
+    plan = learning.income_from_purchases_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
+
+
 def test_product_buyer_estimates(spark, odd_dir, sf001):
     for folder in (odd_dir, sf001):
         lines = reports.staged_purchases(spark, folder).where("asin_isbn_product_code is not null")
