@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+import pytest
+
 from basketry.modeling import recommend
+from basketry.operators import summaries
 from basketry.plans.reports import staged_purchases
 
+REPORTS = {
+    "respondent_summary": lambda spark, data: summaries.respondent_summary(staged_purchases(spark, data)),
+}
+
+
 def plan_of(rows, capsys) -> str:
     capsys.readouterr()
     rows.explain()
     return capsys.readouterr().out
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_files_are_read_without_grouping(spark, odd_dir, capsys, name):
+    plan = plan_of(REPORTS[name](spark, odd_dir), capsys)
+    after_last_exchange = plan.rsplit("Exchange ", 1)[1]
+    assert "FileScan" in after_last_exchange
+    assert "Aggregate" not in after_last_exchange
+
+
 def test_candidates_are_dealt_out_before_copies_are_dropped(spark, odd_dir, capsys):
     plan = plan_of(recommend.recommend_by_affinity(staged_purchases(spark, odd_dir)), capsys)
     above_union = plan[: plan.index("Union")].rstrip(" +-:\n").splitlines()
