@@ -10,6 +10,7 @@ from basketry.plans.reports import staged_purchases
 
 REPORTS = {
     "respondent_summary": lambda spark, data: summaries.respondent_summary(staged_purchases(spark, data)),
+    "respondent_summary_snapshots": lambda spark, data: summaries.respondent_summary_snapshots(staged_purchases(spark, data)),
 }
 
 
