@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from basketry.modeling import recommend
-from basketry.operators import summaries
-from basketry.plans.reports import staged_purchases
+from basketry.operators import cleaning, quality, release, staging, summaries
+from basketry.sources.schemas import PURCHASE_LINE_SCHEMA
 
+# Made up for the test.
+VALUES = {
+    "order_date": dt.date(2021, 3, 1), "purchase_price_per_unit": Decimal("2.50"), "Quantity": 1, "shipping_address_state": "OH",
+    "Title": "t", "asin_isbn_product_code": "P", "Category": "BOOK", "survey_responseid": "B1", "ingested_at": dt.datetime(2021, 3, 2),
+}
 REPORTS = {
-    "respondent_summary": lambda spark, data: summaries.respondent_summary(staged_purchases(spark, data)),
-    "respondent_summary_snapshots": lambda spark, data: summaries.respondent_summary_snapshots(staged_purchases(spark, data)),
+    "respondent_summary": lambda raw: summaries.respondent_summary(staging.stage_purchases(raw)),
+    "respondent_summary_snapshots": lambda raw: summaries.respondent_summary_snapshots(staging.stage_purchases(raw)),
+    "respondent_year_activity": lambda raw: summaries.respondent_year_activity(staging.stage_purchases(raw)),
 }
 
 
+@pytest.fixture(scope="module")
+def raw(spark):
+    return spark.createDataFrame([tuple(VALUES[name] for name in PURCHASE_LINE_SCHEMA.names)], PURCHASE_LINE_SCHEMA)
+
+
 def plan_of(rows, capsys) -> str:
     capsys.readouterr()
     rows.explain()
@@ -21,14 +35,13 @@ def plan_of(rows, capsys) -> str:
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_files_are_read_without_grouping(spark, odd_dir, capsys, name):
-    plan = plan_of(REPORTS[name](spark, odd_dir), capsys)
-    after_last_exchange = plan.rsplit("Exchange ", 1)[1]
-    assert "FileScan" in after_last_exchange
-    assert "Aggregate" not in after_last_exchange
+def test_lines_are_read_without_grouping(raw, capsys, name):
+    reading = plan_of(REPORTS[name](raw), capsys).rsplit("Exchange ", 1)[1]
+    assert "Scan" in reading
+    assert "Aggregate" not in reading
 
 
-def test_candidates_are_dealt_out_before_copies_are_dropped(spark, odd_dir, capsys):
-    plan = plan_of(recommend.recommend_by_affinity(staged_purchases(spark, odd_dir)), capsys)
+def test_candidates_are_dealt_out_before_copies_are_dropped(raw, capsys):
+    plan = plan_of(recommend.recommend_by_affinity(staging.stage_purchases(raw)), capsys)
     above_union = plan[: plan.index("Union")].rstrip(" +-:\n").splitlines()
     assert "REPARTITION_BY_COL" in above_union[-1]
