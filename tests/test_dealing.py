@@ -20,6 +20,7 @@ REPORTS = {
     "respondent_summary": lambda raw: summaries.respondent_summary(staging.stage_purchases(raw)),
     "respondent_summary_snapshots": lambda raw: summaries.respondent_summary_snapshots(staging.stage_purchases(raw)),
     "respondent_year_activity": lambda raw: summaries.respondent_year_activity(staging.stage_purchases(raw)),
+    "duplicate_rows": quality.duplicate_rows,
 }
 
 
