@@ -46,3 +46,10 @@ def test_candidates_are_dealt_out_before_copies_are_dropped(raw, capsys):
     plan = plan_of(recommend.recommend_by_affinity(staging.stage_purchases(raw)), capsys)
     above_union = plan[: plan.index("Union")].rstrip(" +-:\n").splitlines()
     assert "REPARTITION_BY_COL" in above_union[-1]
+
+
+def test_released_buyers_are_dealt_out_by_the_join(spark, raw, capsys):
+    """Spark splits a buyer with very many lines only then."""
+    answers = ", ".join(f"{name} {'boolean' if name == 'q_demos_hispanic' else 'string'}" for name in release.ANSWERS)
+    survey = spark.createDataFrame([("B1", dt.datetime(2021, 1, 1), *[None] * 7)], f"survey_responseid string, recorded_at timestamp, {answers}")
+    assert "REBALANCE" in plan_of(release.anonymise(survey, raw).purchases, capsys)
