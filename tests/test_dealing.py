@@ -21,6 +21,7 @@ REPORTS = {
     "respondent_summary_snapshots": lambda raw: summaries.respondent_summary_snapshots(staging.stage_purchases(raw)),
     "respondent_year_activity": lambda raw: summaries.respondent_year_activity(staging.stage_purchases(raw)),
     "duplicate_rows": quality.duplicate_rows,
+    "merge_deliveries": cleaning.merge_deliveries,
 }
 
 
