@@ -49,6 +49,14 @@ def test_candidates_are_dealt_out_before_copies_are_dropped(raw, capsys):
     assert "REPARTITION_BY_COL" in above_union[-1]
 
 
+def test_candidates_are_not_joined_again(raw, capsys):
+    """Joins would sort all candidates of a task in memory."""
+    purchases = staging.stage_purchases(raw)
+    for recommended in (recommend.recommend_by_affinity(purchases), recommend.popularity_baseline(purchases)):
+        plan = plan_of(recommended, capsys)
+        assert "Join" not in plan[: plan.index("Union")]
+
+
 def test_released_buyers_are_dealt_out_by_the_join(spark, raw, capsys):
     """Spark splits a buyer with very many lines only then."""
     answers = ", ".join(f"{name} {'boolean' if name == 'q_demos_hispanic' else 'string'}" for name in release.ANSWERS)
