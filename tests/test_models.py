@@ -43,6 +43,23 @@ def test_income_model_beats_majority_band(spark, sf001):
     assert {r[0] for r in predictions.select("predicted_income").distinct().collect()} <= allowed
 
 
+def test_features_are_computed_once(spark, sf001):
+    """Describing the features starts no job that computes them."""
+    purchases = reports.staged_purchases(spark, sf001)
+    spark.sparkContext.setJobGroup("features", "describing the features")
+    try:
+        predictors.purchase_features(purchases)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("features")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_median_price_is_the_lower_one_of_all_lines(spark):
+    prices = [("A", 1), ("A", 1), ("A", 1), ("A", 5), ("A", 9), ("B", 2), ("B", 4), ("C", None), ("A", None)]
+    lines = spark.createDataFrame(prices, "survey_responseid string, purchase_price_per_unit int")
+    assert {tuple(row) for row in predictors.median_prices(lines).collect()} == {("A", 1.0), ("B", 2.0)}
+
+
 def test_category_fill_beats_twice_majority(spark, sf001):
     lines = reports.raw_lines(spark, sf001)
     suggestions, report = predictors.category_suggestions(lines)
