@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from basketry.modeling import recommend
-from basketry.operators import cleaning, quality, release, staging, summaries
+from basketry.operators import cleaning, quality, release, segments, staging, summaries
 from basketry.sources.schemas import PURCHASE_LINE_SCHEMA
 
 # Made up for the test.
@@ -20,6 +20,9 @@ REPORTS = {
     "respondent_summary": lambda raw: summaries.respondent_summary(staging.stage_purchases(raw)),
     "respondent_summary_snapshots": lambda raw: summaries.respondent_summary_snapshots(staging.stage_purchases(raw)),
     "respondent_year_activity": lambda raw: summaries.respondent_year_activity(staging.stage_purchases(raw)),
+    "daily_activity": lambda raw: summaries.daily_activity(staging.stage_purchases(raw)),
+    "category_by_year": lambda raw: summaries.category_by_year(staging.stage_purchases(raw)),
+    "categories_per_buyer": lambda raw: segments.reduce_purchases(staging.stage_purchases(raw), ("category",)),
     "duplicate_rows": quality.duplicate_rows,
     "merge_deliveries": cleaning.merge_deliveries,
 }
@@ -43,6 +46,12 @@ def test_lines_are_read_without_grouping(raw, capsys, name):
     assert "Aggregate" not in reading
 
 
+@pytest.mark.parametrize("name", ["daily_activity", "category_by_year", "categories_per_buyer"])
+def test_small_parts_stay_apart(raw, capsys, name):
+    """Spark would join them until grouping their lines fills a task's memory."""
+    assert "REPARTITION_BY_NUM" in plan_of(REPORTS[name](raw), capsys)
+
+
 def test_candidates_are_dealt_out_before_copies_are_dropped(raw, capsys):
     plan = plan_of(recommend.recommend_by_affinity(staging.stage_purchases(raw)), capsys)
     above_union = plan[: plan.index("Union")].rstrip(" +-:\n").splitlines()
